@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake import params
 from pricelake.operators import bars as B
 from pricelake.operators import deliveries as D
-from pricelake.operators import indicators as I
 from pricelake.operators import profiles as P
 from pricelake.operators import watchlists as WL
 from pricelake.sources.landed import Landed
@@ -171,8 +170,3 @@ def union_watchlists(spark: SparkSession, root: str) -> DataFrame:
 def safe_float(spark: SparkSession, root: str) -> DataFrame:
     """Market capitalisation values of raw profiles cleaned into numbers."""
     return P.market_cap_values(Landed(spark, root).symbol_profiles())
-
-
-def full_history_features(spark: SparkSession, root: str) -> DataFrame:
-    """The 21 indicators and next-bar label over every symbol's whole history."""
-    return I.engineer_features(B.latest_bars(Landed(spark, root).quotes()))
