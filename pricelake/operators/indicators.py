@@ -19,8 +19,8 @@ from pricelake.functions.rolling import roll_mean, roll_stddev
 from pricelake.schemas import BAR_COLUMNS, FEATURE_COLUMNS
 
 
-def symbol_window(order=("date",)):
-    return Window.partitionBy("ticker").orderBy(*order)
+def symbol_window(partition=(), order=("date",)):
+    return Window.partitionBy(*partition, "ticker").orderBy(*order)
 
 
 def engineer_features(
@@ -34,14 +34,17 @@ def engineer_features(
     target_move: float = params.TARGET_MOVE,
     keep: tuple[str, ...] = (),
     with_history_rows: bool = False,
+    partition: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add the 21 indicators and ``target`` to bars keyed (ticker, date).
 
     Column names stay fixed whatever the window sizes.  ``keep`` names extra
     input columns to carry through; ``with_history_rows`` adds ``n_rows``,
     the symbol's total row count, computed on the same window spec.
+    ``partition`` adds leading window keys (a run day) so many runs share
+    one plan.
     """
-    w = symbol_window()
+    w = symbol_window(partition)
     close, high, low, open_, volume = (F.col(c) for c in ("close", "high", "low", "open", "volume"))
 
     step1 = bars.select(

@@ -1,9 +1,12 @@
-"""Consecutive numbering of a whole DataFrame without a single-task window.
+"""Consecutive numbering within groups without putting a group in one task.
 
-``row_number()`` over an unpartitioned window moves every row into one task.
-Here the rows are range-partitioned on the order keys, each range is numbered
-on its own, and a prefix sum of the per-range counts (one small row per
-range) supplies the offsets.  The result is the same 1..n numbering.
+``row_number()`` over ``partitionBy(g)`` sorts each whole group in a single
+task, and an unpartitioned window moves every row into one.  Here rows are
+range-partitioned on (group, order), so a hot group is split across several
+ranges; each range numbers its own rows, and a prefix sum of the small
+per-(range, group) count table supplies each range's offset.  The result is
+exactly the 1..n numbering of ``row_number()``; ``order`` must be a total
+order within a group.
 """
 
 from __future__ import annotations
@@ -12,20 +15,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "seq", num_ranges: int | None = None) -> DataFrame:
-    """Add a 1-based column ``name`` numbering rows by ``order`` (a total order)."""
+def grouped_row_number(
+    df: DataFrame,
+    partition: list[str],
+    order: list[Column],
+    name: str = "rn",
+    num_ranges: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = row_number() over (partition by ``partition`` order by ``order``)."""
     spark = df.sparkSession
     if num_ranges is None:
         num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(num_ranges, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("_n"))
+    part_cols = [F.col(c) for c in partition]
+    ranged = df.repartitionByRange(num_ranges, *part_cols, *order).withColumn("_range", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_range", *partition).orderBy(*order))
+    )
+    sizes = ranged.groupBy("_range", *partition).agg(F.count("*").alias("_n"))
     offsets = sizes.select(
         "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+        *partition,
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy(*partition).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_offset"),
     )
-    return (
-        local.join(F.broadcast(offsets), "_range")
-        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint"))
-        .drop("_range", "_local", "_offset")
+    # offsets has one row per (range, group): at most ranges x groups rows.
+    if partition:
+        cond = [local["_range"] == offsets["_range"]] + [local[c].eqNullSafe(offsets[c]) for c in partition]
+        joined = local.join(offsets, on=cond, how="inner").select(local["*"], offsets["_offset"])
+    else:
+        joined = local.join(offsets, on="_range", how="inner")
+    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
+        "_range", "_local", "_offset"
     )
+
+
+def global_row_number(df: DataFrame, order: list[Column], name: str = "seq", num_ranges: int | None = None) -> DataFrame:
+    """Add a 1-based column ``name`` numbering all rows by ``order``."""
+    return grouped_row_number(df, [], order, name, num_ranges)
