@@ -24,6 +24,7 @@ from pricelake.operators import profiles as P
 from pricelake.operators.selection import diversified_top_k
 from pricelake.operators.watchlists import watchlist_symbols
 from pricelake.schemas import BAR_COLUMNS, FEATURE_COLUMNS
+from pricelake.session import cut_lineage, small_copy
 
 
 def as_date(d) -> _dt.date:
@@ -181,14 +182,20 @@ KEYS = ["dt", "fold_date"]
 def fit_folds(features: DataFrame, folds: DataFrame, min_rows: int = 1, feature_names=params.MODEL_FEATURES):
     """Statistics and fitted parameters for every (dt, fold_date) group.
 
-    Groups with fewer than ``min_rows`` training rows are left out; groups
-    with one class have no fit.
+    The labelled rows are checkpointed once, without fold copies; each pass
+    over a fold's training set re-derives it with a broadcast range join, so
+    the fold expansion is never stored.  Groups with fewer than ``min_rows``
+    training rows are left out; groups with one class have no fit.
     """
-    train = fold_training_rows(features, folds, feature_names).persist()
-    sizes = train.groupBy(*KEYS).agg(F.count("*").alias("_n"))
+    base = cut_lineage(
+        features.where(F.col("target").isNotNull()).select("dt", "date", "target", *feature_names)
+    )
+    folds = small_copy(folds.select("dt", "fold_date"))
+    train = fold_training_rows(base, folds, feature_names)
+    sizes = small_copy(train.groupBy(*KEYS).agg(F.count("*").alias("_n")))
     eligible = sizes.where(F.col("_n") >= min_rows).select(*KEYS)
     train = train.join(F.broadcast(eligible), KEYS, "left_semi")
-    stats = M.training_statistics(train, KEYS, feature_names).persist()
+    stats = cut_lineage(M.training_statistics(train, KEYS, feature_names))
     fit = M.fit_logistic(train, stats, KEYS, feature_names)
     return train, stats, fit
 

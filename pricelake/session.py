@@ -33,6 +33,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .getOrCreate()
@@ -71,3 +72,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = f"{_warehouse(spark)}/pricelake_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return a frame
+    reading it back, so later plans start from a short lineage and a lost
+    executor does not recompute the upstream work."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def small_copy(df):
+    """Re-create a small table (a bounded number of rows, such as one row per
+    run and fold) on the driver, dropping its lineage."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
