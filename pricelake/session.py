@@ -3,10 +3,11 @@
 On a cluster the session is built by the platform; the library only reads
 settings from it.  Two locations matter:
 
-* the lake root, where run snapshots are written: the session setting
-  ``spark.pricelake.lake.root``; when it is unset, a folder under the
-  session's warehouse directory (a shared location on a cluster), keyed by
-  the landed-data folder so that different inputs never share snapshots;
+* the lake root, where run snapshots are written: under the session
+  setting ``spark.pricelake.lake.root``, or when it is unset under the
+  session's warehouse directory (a shared location on a cluster), one
+  folder per landed-data folder so that different inputs never share
+  snapshots;
 * the checkpoint folder used to cut lineage: ``spark.checkpoint.dir`` as the
   cluster names it.  Only when that is unset (local runs, tests) do we set
   one under the warehouse directory.
@@ -50,15 +51,18 @@ def _warehouse(spark: SparkSession) -> str:
 
 
 def lake_root(spark: SparkSession, source_root: str | None = None) -> str:
-    """Folder of run snapshots for the landed data at ``source_root``."""
-    configured = spark.conf.get(LAKE_ROOT_CONF, None)
-    if configured:
-        return configured.rstrip("/")
+    """Folder of run snapshots for the landed data at ``source_root``.
+
+    The base is the session setting ``spark.pricelake.lake.root``, else a
+    folder under the warehouse directory; each landed-data folder gets its
+    own sub-folder so different inputs never share snapshots.
+    """
+    base = spark.conf.get(LAKE_ROOT_CONF, None) or f"{_warehouse(spark)}/pricelake_lake"
     key = "default"
     if source_root:
         norm = os.path.normpath(str(source_root))
         key = os.path.basename(norm) + "_" + hashlib.sha1(norm.encode()).hexdigest()[:10]
-    return f"{_warehouse(spark)}/pricelake_lake/{key}"
+    return f"{base.rstrip('/')}/{key}"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -18,6 +18,26 @@ def _ddl_columns(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != "dt")
 
 
+def _plain(path: str) -> str:
+    p = str(path)
+    if p.startswith("file:"):
+        p = p[len("file:"):]
+        while p.startswith("//"):
+            p = p[1:]
+    return p.rstrip("/")
+
+
+def _location(spark: SparkSession, qualified: str) -> str | None:
+    """The registered location of a table, or None when it does not exist."""
+    db, table = [x.strip("`") for x in qualified.split(".", 1)]
+    if not spark.catalog.tableExists(table, db):
+        return None
+    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect():
+        if r["col_name"] == "Location":
+            return _plain(r["data_type"])
+    return None
+
+
 def register_tables(spark: SparkSession, lake: str, tables: dict[str, DataFrame], database: str = "gold") -> list[str]:
     """Write each frame under ``<lake>/catalog/<table>`` partitioned by dt and
     register it as ``database.table``; returns the qualified names."""
@@ -28,6 +48,10 @@ def register_tables(spark: SparkSession, lake: str, tables: dict[str, DataFrame]
         ordered = df.select(*[c for c in df.columns if c != "dt"], "dt")
         L.write_snapshots(ordered, lake, f"catalog/{table}")
         qualified = f"`{database}`.`{table}`"
+        current = _location(spark, qualified)
+        if current is not None and current != _plain(path):
+            # Re-point the table: dropping an external table keeps its files.
+            spark.sql(f"DROP TABLE {qualified}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl_columns(ordered)}, `dt` string) "
             f"USING parquet PARTITIONED BY (dt) LOCATION '{path}'"
