@@ -2,17 +2,19 @@
 
 A delivery covers a date window, so one (symbol, session) arrives many
 times; corrections re-send recent sessions with revised values.  The newest
-delivery wins.  The reduction is a hash aggregation on (ticker, date) taking
-the maximum of a struct ordered (fetched_at, batch_id, open, high, low,
-close, volume): Spark combines map-side before the shuffle, so a benchmark
-symbol re-sent with every delivery shrinks to one row per session and
-partition before anything moves, and no sort or window over the raw rows is
-needed.  Struct ordering puts NULL fields first, which is the tie rule.
+delivery wins.  Copies of one (symbol, session) arrive in different
+deliveries, and so in different files and tasks, so combining map-side
+would cost a sort of every raw row for little reduction.  Instead raw rows
+are hash-partitioned on (ticker, date) -- which also spreads a benchmark
+symbol re-sent with every delivery over its sessions instead of one task --
+and each key's few rows are compared against the maximum of the struct
+(fetched_at, batch_id, open, high, low, close, volume).  Struct ordering puts
+NULL fields first, which is the tie rule.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.columns import bar_day, clean_symbol, nan_to_null, trading_date
@@ -56,8 +58,12 @@ def latest_bars(quotes: DataFrame) -> DataFrame:
     that sorts last with NULLs first.  Values stay as delivered.
     """
     clean = drop_empty_bars(normalize_quotes(quotes))
-    won = clean.groupBy("ticker", "date").agg(F.max(_version_struct()).alias("w"))
-    return won.select("ticker", "date", *[F.col(f"w.{c}").alias(c) for c in (*OHLCV, "batch_id", "fetched_at")])
+    key = Window.partitionBy("ticker", "date")
+    version = _version_struct()
+    won = clean.withColumn("_best", F.max(version).over(key)).where(version == F.col("_best"))
+    # Rows equal to the winner are exact repeats; keep one.  The frame is
+    # already clustered on (ticker, date), so this adds no exchange.
+    return won.select(*LATEST_COLUMNS).dropDuplicates(["ticker", "date"])
 
 
 def as_of_bars(quotes: DataFrame, instant) -> DataFrame:
@@ -75,25 +81,31 @@ def late_bar_revisions(quotes: DataFrame) -> DataFrame:
 
     first_* describe the oldest delivery (least fetched_at, then batch_id,
     then the tuple sorting first); last_* the winning one of latest_bars.
+    One exchange on (ticker, date); every statistic is a window aggregate
+    over that key's few rows.
     """
     clean = drop_empty_bars(normalize_quotes(quotes))
-    tuples = clean.groupBy("ticker", "date", F.struct(*OHLCV).alias("vals")).agg(
-        F.min(_version_struct()).alias("lo"),
-        F.max(_version_struct()).alias("hi"),
-    )
-    per_key = tuples.groupBy("ticker", "date").agg(
-        F.count("*").alias("versions"),
-        F.min("lo").alias("first"),
-        F.max("hi").alias("last"),
-    )
-    return per_key.where(F.col("versions") >= 2).select(
+    key = Window.partitionBy("ticker", "date")
+    version = _version_struct()
+    stats = clean.select(
         "ticker",
         "date",
-        "versions",
-        F.col("first.fetched_at").alias("first_fetched_at"),
-        F.col("last.fetched_at").alias("last_fetched_at"),
-        F.col("first.close").alias("first_close"),
-        F.col("last.close").alias("last_close"),
+        F.size(F.collect_set(F.struct(*OHLCV)).over(key)).alias("versions"),
+        F.min(version).over(key).alias("first"),
+        F.max(version).over(key).alias("last"),
+    )
+    return (
+        stats.where(F.col("versions") >= 2)
+        .dropDuplicates(["ticker", "date"])
+        .select(
+            "ticker",
+            "date",
+            F.col("versions").cast("bigint").alias("versions"),
+            F.col("first.fetched_at").alias("first_fetched_at"),
+            F.col("last.fetched_at").alias("last_fetched_at"),
+            F.col("first.close").alias("first_close"),
+            F.col("last.close").alias("last_close"),
+        )
     )
 
 

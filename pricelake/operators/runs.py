@@ -187,15 +187,17 @@ def fit_folds(features: DataFrame, folds: DataFrame, min_rows: int = 1, feature_
     the fold expansion is never stored.  Groups with fewer than ``min_rows``
     training rows are left out; groups with one class have no fit.
     """
-    base = cut_lineage(
-        features.where(F.col("target").isNotNull()).select("dt", "date", "target", *feature_names)
-    )
+    labelled = features.where(F.col("target").isNotNull()).select("dt", "date", "target", *feature_names)
+    # Spread the compact rows over the cluster before the fold expansion
+    # multiplies them (a small upstream stage may have been coalesced).
+    parallelism = features.sparkSession.sparkContext.defaultParallelism
+    base = cut_lineage(labelled.repartition(parallelism))
     folds = small_copy(folds.select("dt", "fold_date"))
     train = fold_training_rows(base, folds, feature_names)
     sizes = small_copy(train.groupBy(*KEYS).agg(F.count("*").alias("_n")))
     eligible = sizes.where(F.col("_n") >= min_rows).select(*KEYS)
     train = train.join(F.broadcast(eligible), KEYS, "left_semi")
-    stats = cut_lineage(M.training_statistics(train, KEYS, feature_names))
+    stats = M.training_statistics(train, KEYS, feature_names)
     fit = M.fit_logistic(train, stats, KEYS, feature_names)
     return train, stats, fit
 

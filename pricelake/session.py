@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -79,11 +80,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return a frame
-    reading it back, so later plans start from a short lineage and a lost
-    executor does not recompute the upstream work."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and
+    return a frame reading it back: later plans start from a short lineage,
+    and a lost executor does not recompute the upstream work.  (Unlike an
+    uncached ``checkpoint()``, this computes the input once.)"""
+    spark = df.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def small_copy(df):
