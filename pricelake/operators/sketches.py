@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pricelake import params
 
 
-def approx_feature_medians(features: DataFrame, names=params.MODEL_FEATURES, accuracy: int = 10000) -> DataFrame:
+def approx_feature_medians(features: DataFrame, names=params.MODEL_FEATURES, accuracy: int = 1000) -> DataFrame:
     """Per feature: exact non-null count and an approximate median.
 
     The median is a value of the column whose rank lies within
-    non_null / ``accuracy`` of the middle; one pass computes all features.
+    non_null / ``accuracy`` of the middle (0.1% by default, inside the 1%
+    asked of it); one pass computes all features.
     """
     aggs = []
     for i, f in enumerate(names):
