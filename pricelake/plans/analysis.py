@@ -21,6 +21,7 @@ from pricelake.operators import reports as R
 from pricelake.operators import runs as RN
 from pricelake.operators.selection import diversified_top_k as select_top_k
 from pricelake.operators.watchlists import watchlist_symbols
+from pricelake.plans import bars, oracles, reports
 from pricelake.session import cut_lineage, small_copy
 from pricelake.sources.landed import Landed
 
@@ -67,6 +68,32 @@ def model_coefficients(spark: SparkSession, root: str, run_date=params.DEFAULT_R
     return coefs.select("feature", "position", "coefficient")
 
 
+TRAINING_STATISTICS_SQL = f"""
+WITH f AS (SELECT * FROM ({oracles.SILVER_FEATURES_SQL})),
+t AS (SELECT * FROM f WHERE date < (SELECT max(date) FROM f) AND target IS NOT NULL),
+long AS (
+  SELECT u.feature, u.position, u.value, t.target FROM t,
+  LATERAL (VALUES ('vol_spike_ratio', 1, t.vol_spike_ratio), ('atr_pct', 2, t.atr_pct),
+    ('volatility_20d', 3, t.volatility_20d), ('rsi_14d', 4, t.rsi_14d), ('price_vs_sma5', 5, t.price_vs_sma5),
+    ('price_vs_sma20', 6, t.price_vs_sma20), ('price_vs_sma50', 7, t.price_vs_sma50), ('return_1d', 8, t.return_1d),
+    ('return_3d', 9, t.return_3d), ('return_5d', 10, t.return_5d), ('gap', 11, t.gap),
+    ('intraday_range_pct', 12, t.intraday_range_pct), ('daily_return', 13, t.daily_return))
+    AS u(feature, position, value)),
+med AS (SELECT feature, median(value) AS median FROM long GROUP BY feature),
+cls AS (SELECT count(*) AS n_rows, avg(target) AS positive_rate,
+          count(*) FILTER (WHERE target = 1) AS pos, count(*) FILTER (WHERE target = 0) AS neg FROM t)
+SELECT l.feature, CAST(l.position AS INTEGER) AS position, count(*) FILTER (WHERE l.value IS NULL) AS nulls,
+  m.median,
+  CASE WHEN m.median IS NOT NULL THEN avg(coalesce(l.value, m.median)) END AS mean,
+  CASE WHEN m.median IS NOT NULL THEN stddev_pop(coalesce(l.value, m.median)) END AS stddev,
+  any_value(c.n_rows) AS n_rows, any_value(c.positive_rate) AS positive_rate,
+  any_value(CASE WHEN c.pos > 0 THEN c.n_rows / (2.0 * c.pos) END) AS weight_positive,
+  any_value(CASE WHEN c.neg > 0 THEN c.n_rows / (2.0 * c.neg) END) AS weight_negative
+FROM long l JOIN med m USING (feature) CROSS JOIN cls c
+GROUP BY l.feature, l.position, m.median ORDER BY position
+"""
+
+
 def training_statistics(spark: SparkSession, root: str, run_date=params.DEFAULT_RUN_DATE) -> DataFrame:
     """Per model feature: the preprocessing statistics and class balance of the fit."""
     _, stats, _ = _final_fit(spark, root, run_date, fit=False)
@@ -76,6 +103,13 @@ def training_statistics(spark: SparkSession, root: str, run_date=params.DEFAULT_
     ).orderBy("position")
 
 
+SECTOR_FEATURE_STATS_SQL = f"""
+SELECT sector, count(DISTINCT ticker) AS unique_tickers, avg(rsi_14d) AS avg_rsi, avg(atr_14d) AS avg_atr,
+  avg(vol_spike_ratio) AS avg_vol_spike, avg(volatility_20d) AS avg_volatility
+FROM ({oracles.SILVER_FEATURES_SQL}) GROUP BY sector ORDER BY unique_tickers DESC, sector NULLS FIRST
+"""
+
+
 def sector_feature_stats(spark: SparkSession, root: str, run_date=params.DEFAULT_RUN_DATE) -> DataFrame:
     """Main indicators averaged per sector over the run's feature rows."""
     feats = RunFrames(spark, root, run_date).features()
@@ -92,11 +126,32 @@ def sector_feature_stats(spark: SparkSession, root: str, run_date=params.DEFAULT
     )
 
 
+UNIVERSE_BREAKDOWN_SQL = f"SELECT sector, count(*) AS tickers FROM ({oracles.UNIVERSE_SQL}) GROUP BY sector"
+
+
 def universe_breakdown(spark: SparkSession, root: str, run_date=params.DEFAULT_RUN_DATE) -> DataFrame:
     """The run's universe symbols per sector."""
     return P.universe_breakdown(RunFrames(spark, root, run_date).universe())
 
 
+UNIVERSE_FUNNEL_SQL = f"""
+WITH r AS (SELECT * FROM ({oracles.RAW_TICKERS_SQL})),
+c AS (
+  SELECT count(*) AS s0,
+    count(*) FILTER (WHERE {oracles.QUOTE_TYPE_RULE}) AS s1,
+    count(*) FILTER (WHERE {oracles.QUOTE_TYPE_RULE} AND {oracles.SYMBOL_NAME_RULE}) AS s2,
+    count(*) FILTER (WHERE {oracles.QUOTE_TYPE_RULE} AND {oracles.SYMBOL_NAME_RULE} AND {oracles.SECTOR_RULE}) AS s3,
+    count(*) FILTER (WHERE {oracles.QUOTE_TYPE_RULE} AND {oracles.SYMBOL_NAME_RULE} AND {oracles.SECTOR_RULE}
+                     AND {oracles.EXCHANGE_RULE}) AS s4
+  FROM r)
+SELECT 0 AS step, 'parsed' AS name, s0 AS remaining, 0 AS removed FROM c
+UNION ALL SELECT 1, 'quote_type', s1, s0 - s1 FROM c
+UNION ALL SELECT 2, 'symbol_and_name', s2, s1 - s2 FROM c
+UNION ALL SELECT 3, 'sector_or_industry', s3, s2 - s3 FROM c
+UNION ALL SELECT 4, 'exchange', s4, s3 - s4 FROM c
+"""
+
+
 def universe_funnel(spark: SparkSession, root: str, run_date=params.DEFAULT_RUN_DATE) -> DataFrame:
     """Parsed symbols left after each universe filter step, in order."""
     return P.universe_funnel(RunFrames(spark, root, run_date).parsed())
@@ -111,6 +166,22 @@ def landed_prices(spark: SparkSession, root: str) -> DataFrame:
     return q.select("ticker", "date", "open", "high", "low", "close", "volume")
 
 
+VALIDATE_PRICES_SQL = f"""
+WITH q AS (SELECT * FROM ({bars._CLEAN_QUOTES_SQL}) x WHERE {bars._NON_EMPTY}),
+c AS (
+  SELECT count(*) FILTER (WHERE volume < 0) AS neg, count(*) - count(DISTINCT (ticker, date)) AS dup,
+    count(*) FILTER (WHERE open IS NULL) + count(*) FILTER (WHERE high IS NULL)
+      + count(*) FILTER (WHERE low IS NULL) + count(*) FILTER (WHERE close IS NULL) AS nulls,
+    count(*) FILTER (WHERE high < low) AS inv, count(*) AS n FROM q)
+SELECT 'required_columns' AS "check", true AS passed, 0 AS violations FROM c
+UNION ALL SELECT 'no_negative_volume', neg = 0, neg FROM c
+UNION ALL SELECT 'no_duplicate_ticker_date', dup = 0, dup FROM c
+UNION ALL SELECT 'ohlc_non_null', nulls = 0, nulls FROM c
+UNION ALL SELECT 'high_gte_low', inv = 0, inv FROM c WHERE nulls = 0
+UNION ALL SELECT 'minimum_rows', n >= 10, CASE WHEN n < 10 THEN 1 ELSE 0 END FROM c
+"""
+
+
 def validate_prices(spark: SparkSession, root: str) -> DataFrame:
     """Quality checks of the landed price rows."""
     return Q.validate_prices(landed_prices(spark, root)).orderBy("_order").drop("_order")
@@ -123,12 +194,40 @@ def validate_features(spark: SparkSession, root: str, run_date=params.DEFAULT_RU
     return Q.validate_features(feats, min_lookback).orderBy("_order").drop("_order")
 
 
+VALIDATE_PREDICTIONS_SQL = """
+WITH s AS (SELECT * FROM score_log WHERE picked),
+days AS (
+  SELECT dt, as_of_date, count(*) AS n, count(*) - count(DISTINCT rank) AS dup,
+    count(*) FILTER (WHERE NOT isnan(predicted_probability)
+                     AND (predicted_probability < 0 OR predicted_probability > 1)) AS bad
+  FROM s GROUP BY dt, as_of_date),
+c AS (
+  SELECT dt, sum(CASE WHEN as_of_date IS NOT NULL THEN dup ELSE 0 END) AS dup, sum(bad) AS bad,
+    count(*) FILTER (WHERE n < 5) AS short FROM days GROUP BY dt)
+SELECT dt, 'required_columns' AS "check", true AS passed, 0 AS violations FROM c
+UNION ALL SELECT dt, 'no_duplicate_ranks', dup = 0, dup FROM c
+UNION ALL SELECT dt, 'probability_range', bad = 0, bad FROM c
+UNION ALL SELECT dt, 'top_k_picks', short = 0, short FROM c
+"""
+
+
 def validate_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Quality checks of every stored picks snapshot."""
     picks = Landed(spark, root).score_log().where(F.col("picked"))
     return Q.validate_predictions(picks, ["dt"]).orderBy("dt", "_order").drop("_order")
 
 
+VALIDATE_METRICS_SQL = """
+WITH c AS (
+  SELECT dt, count(*) FILTER (WHERE precision_at_5 < 0 OR precision_at_5 > 1) AS p,
+    count(*) FILTER (WHERE hit_rate < 0 OR hit_rate > 1) AS h FROM metric_log GROUP BY dt)
+SELECT dt, 'required_columns' AS "check", true AS passed, 0 AS violations FROM c
+UNION ALL SELECT dt, 'metric_columns', true, 0 FROM c
+UNION ALL SELECT dt, 'precision_at_5_range', p = 0, p FROM c
+UNION ALL SELECT dt, 'hit_rate_range', h = 0, h FROM c
+"""
+
+
 def validate_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Quality checks of every stored metrics snapshot."""
     return Q.validate_metrics(Landed(spark, root).metric_log(), ["dt"]).orderBy("dt", "_order").drop("_order")
@@ -167,6 +266,20 @@ def diversified_top_k(spark: SparkSession, root: str, k: int = params.TOP_K) ->
     return picked.select("date", "ticker", "score", "sector", "sector_rank", "picked", "rank")
 
 
+REALIZED_PICK_PRECISION_SQL = f"""
+WITH picks AS (
+  SELECT as_of_date, upper(trim(ticker)) AS ticker FROM ({reports.DEDUPE_PREDICTIONS_SQL}) WHERE picked),
+lab AS (
+  SELECT ticker, date AS as_of_date,
+    CASE WHEN lead(date) OVER w IS NULL THEN NULL
+         WHEN lead(high) OVER w - lead(open) OVER w >= 1.0 THEN 1.0 ELSE 0.0 END AS label
+  FROM ({bars.LATEST_BARS_SQL}) WINDOW w AS (PARTITION BY ticker ORDER BY date))
+SELECT p.as_of_date, count(*) AS picks, count(l.label) AS labelled, avg(l.label) AS precision_at_5,
+  max(l.label) AS hit_rate
+FROM picks p LEFT JOIN lab l USING (ticker, as_of_date) GROUP BY p.as_of_date
+"""
+
+
 def realized_pick_precision(spark: SparkSession, root: str) -> DataFrame:
     """Stored daily picks scored against what the next bar actually did.
 

@@ -54,7 +54,7 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _missing(v) -> bool:
-    return v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v))
+    return v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and math.isnan(v))
 
 
 def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, key=None, tol: float = 1e-9, ordered: bool = False):
