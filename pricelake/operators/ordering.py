@@ -1,12 +1,12 @@
-"""Consecutive numbering within groups without putting a group in one task.
+"""Consecutive numbering within groups without putting a large group in one task.
 
 ``row_number()`` over ``partitionBy(g)`` sorts each whole group in a single
-task, and an unpartitioned window moves every row into one.  Here rows are
-range-partitioned on (group, order), so a hot group is split across several
-ranges; each range numbers its own rows, and a prefix sum of the small
-per-(range, group) count table supplies each range's offset.  The result is
-exactly the 1..n numbering of ``row_number()``; ``order`` must be a total
-order within a group.
+task, and an unpartitioned window moves every row into one.  Beyond a
+checked group size, rows are range-partitioned on (group, order), so a hot
+group is split across several ranges; each range numbers its own rows, and a
+prefix sum of the small per-(range, group) count table supplies each range's
+offset.  Either way the result is exactly the 1..n numbering of
+``row_number()``; ``order`` must be a total order within a group.
 """
 
 from __future__ import annotations
@@ -15,14 +15,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Groups up to this many rows are numbered by a plain window (one sort per
+# group in one task); larger ones are split across tasks by range.
+MAX_GROUP_ROWS = 2_000_000
+
+
 def grouped_row_number(
     df: DataFrame,
     partition: list[str],
     order: list[Column],
     name: str = "rn",
     num_ranges: int | None = None,
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Add ``name`` = row_number() over (partition by ``partition`` order by ``order``).
+
+    One small aggregation measures the largest group first; when every
+    group fits ``max_group_rows`` the plain window is used, otherwise the
+    range-split numbering.
+    """
+    if partition:
+        biggest = df.groupBy(*partition).count().agg(F.max("count")).first()[0]
+    else:
+        biggest = df.count()
+    if biggest is None or biggest <= max_group_rows:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)).cast("bigint"))
+    return _range_row_number(df, partition, order, name, num_ranges)
+
+
+def _range_row_number(
+    df: DataFrame, partition: list[str], order: list[Column], name: str, num_ranges: int | None
 ) -> DataFrame:
-    """Add ``name`` = row_number() over (partition by ``partition`` order by ``order``)."""
     spark = df.sparkSession
     if num_ranges is None:
         num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -53,6 +76,7 @@ def grouped_row_number(
     )
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "seq", num_ranges: int | None = None) -> DataFrame:
+def global_row_number(df: DataFrame, order: list[Column], name: str = "seq", num_ranges: int | None = None,
+                      max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Add a 1-based column ``name`` numbering all rows by ``order``."""
-    return grouped_row_number(df, [], order, name, num_ranges)
+    return grouped_row_number(df, [], order, name, num_ranges, max_group_rows)

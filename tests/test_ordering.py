@@ -12,10 +12,17 @@ def test_grouped_and_global_numbering(spark):
     rng = random.Random(1)
     rows = [(rng.choice(["a", "b", None, "hot", "hot", "hot"]), rng.random(), i) for i in range(5000)]
     df = spark.createDataFrame(rows, "g string, s double, id long")
-    a = grouped_row_number(df, ["g"], [F.desc("s"), F.asc("id")], "rn")
+    # max_group_rows=100 forces the range-split path for every group
+    a = grouped_row_number(df, ["g"], [F.desc("s"), F.asc("id")], "rn", max_group_rows=100)
     b = df.withColumn("rn2", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("s"), F.asc("id"))))
     assert a.join(b, "id").where(F.col("rn") != F.col("rn2")).count() == 0
-    c = global_row_number(df, [F.asc("s"), F.asc("id")])
+    c = global_row_number(df, [F.asc("s"), F.asc("id")], max_group_rows=100)
     d = df.withColumn("seq2", F.row_number().over(Window.orderBy("s", "id")))
     assert c.join(d, "id").where(F.col("seq") != F.col("seq2")).count() == 0
     assert c.count() == 5000
+
+
+def test_small_groups_take_the_plain_window(spark):
+    df = spark.createDataFrame([("a", 1.0, 1), ("a", 2.0, 2), ("b", 1.0, 3)], "g string, s double, id long")
+    got = {r["id"]: r["rn"] for r in grouped_row_number(df, ["g"], [F.desc("s")], "rn").collect()}
+    assert got == {1: 2, 2: 1, 3: 1}
