@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.columns import clean_symbol
 from pricelake.operators.bars import has_any_value, normalize_quotes
-from pricelake.schemas import OHLCV
 
 
 def requested_symbols(fetch_batches: DataFrame) -> DataFrame:
