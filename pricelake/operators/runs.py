@@ -1,8 +1,8 @@
 """The daily run's data work, keyed by run day so many runs share one plan.
 
 Every frame carries ``dt``, the run day as yyyy-MM-dd text (the snapshot
-partition).  A single run is the one-element case; a backfill computes all
-its run days in the same jobs: a bar is copied once into each run whose
+partition).  A single run is the one-element case; a backfill computes a
+batch of run days in the same jobs: a bar is copied once into each run whose
 lookback window holds it, windows are partitioned by (dt, ticker), and the
 model is fitted for every (run, fold) group in the same Newton passes.
 Each run sees only bars dated before its own day, so the result for a run
