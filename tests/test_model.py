@@ -32,7 +32,7 @@ def make_rows(seed=7, n=400, groups=("a", "b")):
     return pd.concat(frames, ignore_index=True)
 
 
-def reference(pdf):
+def dense_solution(pdf):
     out = {}
     for g, d in pdf.groupby("g"):
         x = d[list(FEATS)].astype(float)
@@ -73,7 +73,7 @@ def fitted(spark):
 
 def test_statistics_match_pandas(fitted):
     pdf, _, stats, _ = fitted
-    ref = reference(pdf)
+    ref = dense_solution(pdf)
     for r in stats.collect():
         _, med, mu, sd = ref[r["g"]]
         f = r["feature"]
@@ -87,7 +87,7 @@ def test_statistics_match_pandas(fitted):
 
 def test_coefficients_match_dense_newton(spark, fitted):
     pdf, train, _, fit = fitted
-    ref = reference(pdf)
+    ref = dense_solution(pdf)
     coefs = M.coefficients_frame(spark, fit, train.select("g").schema).collect()
     for r in coefs:
         assert r["coefficient"] == pytest.approx(ref[r["g"]][0][r["feature"]], abs=1e-8)
