@@ -27,17 +27,20 @@ def grouped_row_number(
     name: str = "rn",
     num_ranges: int | None = None,
     max_group_rows: int = MAX_GROUP_ROWS,
+    biggest: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = row_number() over (partition by ``partition`` order by ``order``).
 
-    One small aggregation measures the largest group first; when every
-    group fits ``max_group_rows`` the plain window is used, otherwise the
-    range-split numbering.
+    One small aggregation measures the largest group first (unless the
+    caller passes it as ``biggest``); when every group fits
+    ``max_group_rows`` the plain window is used, otherwise the range-split
+    numbering.
     """
-    if partition:
-        biggest = df.groupBy(*partition).count().agg(F.max("count")).first()[0]
-    else:
-        biggest = df.count()
+    if biggest is None:
+        if partition:
+            biggest = df.groupBy(*partition).count().agg(F.max("count")).first()[0]
+        else:
+            biggest = df.count()
     if biggest is None or biggest <= max_group_rows:
         return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)).cast("bigint"))
     return _range_row_number(df, partition, order, name, num_ranges)
