@@ -34,9 +34,16 @@ class RunFrames:
         self.landed = Landed(spark, root)
         self.days = [RN.as_date(run_date)]
         self.dt = self.days[0].isoformat()
+        self._prices = None
 
     def prices(self) -> DataFrame:
-        return RN.run_prices(self.landed.quotes(), self.landed.watchlist_entries(), self.days)
+        """The run's bars, materialised once: the universe and the features
+        both start from them."""
+        if self._prices is None:
+            self._prices = cut_lineage(
+                RN.run_prices(self.landed.quotes(), self.landed.watchlist_entries(), self.days)
+            )
+        return self._prices
 
     def parsed(self) -> DataFrame:
         """The run's symbols (price tickers, else the watchlists) with parsed profiles."""
