@@ -7,7 +7,7 @@ rule below is a built-in expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake import params
@@ -85,12 +85,15 @@ def newest_profiles(symbol_profiles: DataFrame) -> DataFrame:
     """Per symbol, its newest valid lookup (with fetched_at).
 
     Parsing happens before the reduction, so failed lookups never win; the
-    reduction is a hash aggregation with map-side combine.
+    reduction is one exchange on ticker, a window maximum of the ordering
+    struct and a de-duplication of exact repeats on the same partitioning.
     """
     parsed = parse_profiles(symbol_profiles)
     fields = [c for c in PROFILE_COLUMNS if c != "ticker"]
-    won = parsed.groupBy("ticker").agg(F.max(F.struct("fetched_at", *fields)).alias("w"))
-    return won.select("ticker", *[F.col(f"w.{c}").alias(c) for c in fields], F.col("w.fetched_at").alias("fetched_at"))
+    version = F.struct("fetched_at", *fields)
+    best = parsed.withColumn("_best", F.max(version).over(Window.partitionBy("ticker")))
+    won = best.where(version == F.col("_best")).dropDuplicates(["ticker"])
+    return won.select("ticker", *fields, "fetched_at")
 
 
 # --- universe rules -------------------------------------------------------
