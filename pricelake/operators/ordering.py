@@ -1,12 +1,13 @@
-"""Consecutive numbering within groups without putting a large group in one task.
+"""Consecutive numbering and running totals within groups of any size.
 
 ``row_number()`` over ``partitionBy(g)`` sorts each whole group in a single
-task, and an unpartitioned window moves every row into one.  Beyond a
-checked group size, rows are range-partitioned on (group, order), so a hot
-group is split across several ranges; each range numbers its own rows, and a
-prefix sum of the small per-(range, group) count table supplies each range's
-offset.  Either way the result is exactly the 1..n numbering of
-``row_number()``; ``order`` must be a total order within a group.
+task, and an unpartitioned window moves every row into one.  Here rows are
+range-partitioned on (group, order), so a group holding a large share of all
+rows is split across several ranges.  The ranges are written once: each range
+numbers its own rows, and prefix sums of the (range, group) totals, taken from
+the same written layout, supply each range's offset.  The result is exactly
+the 1..n numbering of ``row_number()``; ``order`` must be a total order within
+a group.
 """
 
 from __future__ import annotations
@@ -14,10 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# Groups up to this many rows are numbered by a plain window (one sort per
-# group in one task); larger ones are split across tasks by range.
-MAX_GROUP_ROWS = 2_000_000
+from pricelake.session import cut_lineage
 
 
 def grouped_row_number(
@@ -26,60 +24,48 @@ def grouped_row_number(
     order: list[Column],
     name: str = "rn",
     num_ranges: int | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
-    biggest: int | None = None,
+    running: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add ``name`` = row_number() over (partition by ``partition`` order by ``order``).
 
-    One small aggregation measures the largest group first (unless the
-    caller passes it as ``biggest``); when every group fits
-    ``max_group_rows`` the plain window is used, otherwise the range-split
-    numbering.
+    ``running`` maps new column names to bigint columns; each new column holds
+    the sum of that column over the rows before this one in its group.
     """
-    if biggest is None:
-        if partition:
-            biggest = df.groupBy(*partition).count().agg(F.max("count")).first()[0]
-        else:
-            biggest = df.count()
-    if biggest is None or biggest <= max_group_rows:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)).cast("bigint"))
-    return _range_row_number(df, partition, order, name, num_ranges)
-
-
-def _range_row_number(
-    df: DataFrame, partition: list[str], order: list[Column], name: str, num_ranges: int | None
-) -> DataFrame:
-    spark = df.sparkSession
+    running = running or {}
     if num_ranges is None:
-        num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    part_cols = [F.col(c) for c in partition]
-    ranged = df.repartitionByRange(num_ranges, *part_cols, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range", *partition).orderBy(*order))
+        num_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    layout = cut_lineage(
+        df.repartitionByRange(num_ranges, *[F.col(c) for c in partition], *order)
+        .withColumn("_range", F.spark_partition_id())
+    )
+    in_range = Window.partitionBy("_range", *partition).orderBy(*order)
+    local = layout.withColumn("_local", F.row_number().over(in_range))
+    for new, col in running.items():
+        before = F.sum(col).over(in_range.rowsBetween(Window.unboundedPreceding, -1))
+        local = local.withColumn(new, F.coalesce(before, F.lit(0)).cast("bigint"))
+
+    # One row per (range, group): at most groups + ranges rows, as the ranges
+    # follow the group order.
+    keys = [f"_key{i}" for i in range(len(partition))]
+    totals = {"_rows": F.count("*")} | {f"_sum_{new}": F.sum(col) for new, col in running.items()}
+    sizes = layout.groupBy(F.col("_range").alias("_in"), *[F.col(c).alias(k) for c, k in zip(partition, keys)]).agg(
+        *[total.alias(column) for column, total in totals.items()]
     )
-    sizes = ranged.groupBy("_range", *partition).agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_in").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        "_range",
-        *partition,
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy(*partition).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
+        "_in", *keys, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in totals]
     )
-    # offsets has one row per (range, group): at most ranges x groups rows.
-    if partition:
-        cond = [local["_range"] == offsets["_range"]] + [local[c].eqNullSafe(offsets[c]) for c in partition]
-        joined = local.join(offsets, on=cond, how="inner").select(local["*"], offsets["_offset"])
-    else:
-        joined = local.join(offsets, on="_range", how="inner")
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
-        "_range", "_local", "_offset"
+    same = F.col("_range") == F.col("_in")
+    for c, k in zip(partition, keys):
+        same = same & F.col(c).eqNullSafe(F.col(k))
+    return (
+        local.join(offsets, same)
+        .withColumn(name, (F.col("_rows") + F.col("_local")).cast("bigint"))
+        .withColumns({new: (F.col(new) + F.col(f"_sum_{new}")).cast("bigint") for new in running})
+        .select(*df.columns, name, *running)
     )
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "seq", num_ranges: int | None = None,
-                      max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def global_row_number(df: DataFrame, order: list[Column], name: str = "seq", num_ranges: int | None = None) -> DataFrame:
     """Add a 1-based column ``name`` numbering all rows by ``order``."""
-    return grouped_row_number(df, [], order, name, num_ranges, max_group_rows)
+    return grouped_row_number(df, [], order, name, num_ranges)

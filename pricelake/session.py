@@ -15,11 +15,12 @@ settings from it.  Two locations matter:
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_ROOT_CONF = "spark.pricelake.lake.root"
 
@@ -58,7 +59,10 @@ def lake_root(spark: SparkSession, source_root: str | None = None) -> str:
     folder under the warehouse directory; each landed-data folder gets its
     own sub-folder so different inputs never share snapshots.
     """
-    base = spark.conf.get(LAKE_ROOT_CONF, None) or f"{_warehouse(spark)}/pricelake_lake"
+    base = spark.conf.get(LAKE_ROOT_CONF, None)
+    if not base:
+        _require_shared(spark, LAKE_ROOT_CONF)
+        base = f"{_warehouse(spark)}/pricelake_lake"
     key = "default"
     if source_root:
         norm = os.path.normpath(str(source_root))
@@ -66,28 +70,78 @@ def lake_root(spark: SparkSession, source_root: str | None = None) -> str:
     return f"{base.rstrip('/')}/{key}"
 
 
+def _require_shared(spark: SparkSession, setting: str) -> None:
+    """Refuse the machine-local default on a cluster, where executors would
+    each write to their own disk."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {setting} to a folder that the driver and all executors share")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; sets one under the warehouse if unset."""
+    """The shared checkpoint folder.
+
+    ``spark.checkpoint.dir`` (or a folder set on the context) is used as it
+    is; only a local session without one gets a folder under the warehouse.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        _require_shared(spark, "spark.checkpoint.dir")
         configured = f"{_warehouse(spark)}/pricelake_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
-def cut_lineage(df):
+# Folders this process has made for intermediate data, with their sessions.
+_SCRATCH: dict[str, SparkSession] = {}
+
+
+def scratch_folder(spark: SparkSession, kind: str = "tables") -> str:
+    """Name a new folder for intermediate data in the shared checkpoint folder.
+
+    It is removed by ``release`` or, at the latest, when this process ends,
+    so results that are evaluated lazily can read it for as long as they live.
+    """
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/{kind}/{uuid.uuid4().hex}"
+    _SCRATCH[folder] = spark
+    return folder
+
+
+def release(*folders: str) -> None:
+    """Remove intermediate folders that ``scratch_folder`` named in this process."""
+    for folder in folders:
+        spark = _SCRATCH.pop(folder, None)
+        if spark is not None:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@atexit.register
+def _release_all() -> None:
+    for folder in list(_SCRATCH):
+        try:
+            release(folder)
+        except Exception:  # the session may already be gone; nothing is left to do then
+            return
+
+
+def write_scratch(df: DataFrame) -> tuple[DataFrame, str]:
+    """``cut_lineage`` that also returns the folder, for callers that ``release`` it."""
+    folder = scratch_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder), folder
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and
     return a frame reading it back: later plans start from a short lineage,
     and a lost executor does not recompute the upstream work.  (Unlike an
-    uncached ``checkpoint()``, this computes the input once.)"""
-    spark = df.sparkSession
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    uncached ``checkpoint()``, this computes the input once.)  The table goes
+    when the process ends."""
+    return write_scratch(df)[0]
 
 
 def small_copy(df):

@@ -1,4 +1,4 @@
-"""Range-partitioned numbering equals row_number(), including a hot group."""
+"""Range-split numbering equals row_number(), whatever the group sizes."""
 
 import random
 
@@ -12,17 +12,26 @@ def test_grouped_and_global_numbering(spark):
     rng = random.Random(1)
     rows = [(rng.choice(["a", "b", None, "hot", "hot", "hot"]), rng.random(), i) for i in range(5000)]
     df = spark.createDataFrame(rows, "g string, s double, id long")
-    # max_group_rows=100 forces the range-split path for every group
-    a = grouped_row_number(df, ["g"], [F.desc("s"), F.asc("id")], "rn", max_group_rows=100)
-    b = df.withColumn("rn2", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("s"), F.asc("id"))))
-    assert a.join(b, "id").where(F.col("rn") != F.col("rn2")).count() == 0
-    c = global_row_number(df, [F.asc("s"), F.asc("id")], max_group_rows=100)
+    w = Window.partitionBy("g").orderBy(F.desc("s"), F.asc("id"))
+    a = grouped_row_number(df, ["g"], [F.desc("s"), F.asc("id")], "rn", running={"ids": "id"})
+    b = df.select("id", F.row_number().over(w).alias("rn2"),
+                  F.coalesce(F.sum("id").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("ids2"))
+    assert a.count() == 5000
+    assert a.join(b, "id").where((F.col("rn") != F.col("rn2")) | (F.col("ids") != F.col("ids2"))).count() == 0
+    c = global_row_number(df, [F.asc("s"), F.asc("id")])
     d = df.withColumn("seq2", F.row_number().over(Window.orderBy("s", "id")))
     assert c.join(d, "id").where(F.col("seq") != F.col("seq2")).count() == 0
     assert c.count() == 5000
 
 
-def test_small_groups_take_the_plain_window(spark):
-    df = spark.createDataFrame([("a", 1.0, 1), ("a", 2.0, 2), ("b", 1.0, 3)], "g string, s double, id long")
-    got = {r["id"]: r["rn"] for r in grouped_row_number(df, ["g"], [F.desc("s")], "rn").collect()}
-    assert got == {1: 2, 2: 1, 3: 1}
+def test_large_groups_with_extra_columns_are_gapless(spark):
+    df = spark.range(0, 450_000, 1, 8).select(
+        (F.col("id") % 3).alias("g"), F.xxhash64("id").alias("s"), "id", F.hex("id").alias("extra"))
+    got = grouped_row_number(df, ["g"], [F.asc("s"), F.asc("id")], "rn").groupBy("g").agg(
+        F.count("*").alias("n"), F.count_distinct("rn").alias("d"), F.min("rn").alias("lo"), F.max("rn").alias("hi"),
+        F.count("extra").alias("x"))
+    assert {tuple(r)[1:] for r in got.collect()} == {(150_000, 150_000, 1, 150_000, 150_000)}
+
+
+def test_empty_input(spark):
+    assert grouped_row_number(spark.createDataFrame([], "g string, id long"), ["g"], [F.asc("id")]).count() == 0
