@@ -16,7 +16,7 @@ def _col(c: str | Column) -> Column:
 
 def clean_symbol(c: str | Column) -> Column:
     """Symbols compare after trimming white space and upper-casing."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(F.regexp_replace(_col(c), r"^(?U:\s)+|(?U:\s)+$", ""))
 
 
 def nan_to_null(c: str | Column) -> Column:

@@ -243,10 +243,12 @@ def metrics_history(metric_log: DataFrame, n: int = 30) -> DataFrame:
 
 
 def metrics_overall(metric_log: DataFrame) -> DataFrame:
+    # Means of decimals are exact, so a mean on a rounding tie does not depend on the order of rows.
+    mean = lambda c: F.round(F.avg(F.col(c).cast("decimal(22,12)")), 3).cast("double")
     return dedupe_metrics(metric_log).agg(
         F.count("*").alias("unique_days_evaluated"),
-        F.round(F.avg("precision_at_5"), 3).alias("avg_precision_at_5"),
-        F.round(F.avg("hit_rate"), 3).alias("avg_hit_rate"),
+        mean("precision_at_5").alias("avg_precision_at_5"),
+        mean("hit_rate").alias("avg_hit_rate"),
         F.round(F.min("precision_at_5"), 3).alias("min_precision"),
         F.round(F.max("precision_at_5"), 3).alias("max_precision"),
         F.round(F.avg("num_tickers_scored"), 0).alias("avg_tickers_scored"),
@@ -293,17 +295,19 @@ def backtest_summary(metric_log: DataFrame) -> DataFrame:
 
 
 def stored_top_picks(score_log: DataFrame, k: int = 5) -> DataFrame:
-    """Picked rows ranked within the top k, every snapshot, as stored."""
-    return score_log.where(F.col("picked") & (F.col("rank") <= k)).withColumn(
-        "predicted_probability", nan_to_null("predicted_probability")
-    )
+    """Picked rows ranked within the top k, every snapshot; a NaN probability is NULL."""
+    return _top_picks(score_log, k).withColumn("predicted_probability", nan_to_null("predicted_probability"))
+
+
+def _top_picks(score_log: DataFrame, k: int) -> DataFrame:
+    return score_log.where(F.col("picked") & (F.col("rank") <= k))
 
 
 def picks_for_run(score_log: DataFrame, dt: str | None = None, k: int = 5) -> DataFrame:
     if dt is None:
         dt = latest_dt(score_log)
     return (
-        stored_top_picks(score_log.where(F.col("dt") == F.lit(dt)), k)
+        _top_picks(score_log.where(F.col("dt") == F.lit(dt)), k)
         .select("rank", "ticker", "sector", "industry", "predicted_probability", "last_close", "top_features",
                 "as_of_date")
         .orderBy("rank", "ticker")

@@ -22,7 +22,7 @@ SELECT 'gold_predictions' AS table_name, dt, count(*) AS rows FROM score_log WHE
 """
 
 
-def register_report_tables(spark: SparkSession, root: str, database: str = "gold") -> DataFrame:
+def register_report_tables(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Stored scores and metrics as dt-partitioned catalog tables; row counts
     per table and snapshot, read back through the catalog."""
     landed = Landed(spark, root)

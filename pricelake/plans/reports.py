@@ -224,7 +224,8 @@ def metrics_history(spark: SparkSession, root: str) -> DataFrame:
 
 METRICS_OVERALL_SQL = f"""
 SELECT count(*) AS unique_days_evaluated,
-  {_round_sql('avg(precision_at_5)', 3)} AS avg_precision_at_5, {_round_sql('avg(hit_rate)', 3)} AS avg_hit_rate,
+  {_round_sql('sum(CAST(precision_at_5 AS DECIMAL(22, 12))) / count(precision_at_5)', 3)} AS avg_precision_at_5,
+  {_round_sql('sum(CAST(hit_rate AS DECIMAL(22, 12))) / count(hit_rate)', 3)} AS avg_hit_rate,
   {_round_sql('min(precision_at_5)', 3)} AS min_precision, {_round_sql('max(precision_at_5)', 3)} AS max_precision,
   {_round_sql('avg(num_tickers_scored)', 0)} AS avg_tickers_scored
 FROM ({_DEDUPE_METRICS_SQL})

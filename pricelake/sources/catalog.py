@@ -8,6 +8,8 @@ idempotent (IF NOT EXISTS, dynamic partition overwrite, partition recovery).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,20 +40,24 @@ def _location(spark: SparkSession, qualified: str) -> str | None:
     return None
 
 
-def register_tables(spark: SparkSession, lake: str, tables: dict[str, DataFrame], database: str = "gold") -> list[str]:
+def register_tables(spark: SparkSession, lake: str, tables: dict[str, DataFrame], database: str | None = None) -> list[str]:
     """Write each frame under ``<lake>/catalog/<table>`` partitioned by dt and
-    register it as ``database.table``; returns the qualified names."""
+    register it as ``database.table``; returns the qualified names.
+
+    Each lake has a database of its own by default.  A table of the same name
+    that lies elsewhere is left alone and reported as an error.
+    """
+    database = database or "gold_" + hashlib.sha1(_plain(lake).encode()).hexdigest()[:10]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = []
     for table, df in tables.items():
         path = L.dataset_path(lake, f"catalog/{table}")
         ordered = df.select(*[c for c in df.columns if c != "dt"], "dt")
-        L.write_snapshots(ordered, lake, f"catalog/{table}")
+        L.write_partitions(ordered, lake, f"catalog/{table}")
         qualified = f"`{database}`.`{table}`"
         current = _location(spark, qualified)
         if current is not None and current != _plain(path):
-            # Re-point the table: dropping an external table keeps its files.
-            spark.sql(f"DROP TABLE {qualified}")
+            raise ValueError(f"{qualified} is registered at {current}; choose another database for {path}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl_columns(ordered)}, `dt` string) "
             f"USING parquet PARTITIONED BY (dt) LOCATION '{path}'"
