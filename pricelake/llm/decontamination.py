@@ -26,7 +26,7 @@ GRAM_WORDS = 8
 # A document is contaminated if at least one word in this many is hit.
 WORDS_PER_HIT = 20
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_REST = 2**31 - 1
+_REST = 1 << 30  # longer than any array; the start added to it must fit an int
 
 
 def words(text: Column) -> Column:
@@ -41,7 +41,7 @@ def text_key(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("k1"), F.xxhash64(text, F.lit(1)).alias("k2")]
 
 
-def _over_runs(df: DataFrame, source: str, into: str, run: int, join: Callable[[Column, Column], Column]) -> DataFrame:
+def over_runs(df: DataFrame, source: str, into: str, run: int, join: Callable[[Column, Column], Column]) -> DataFrame:
     """Add ``into``: ``join`` over every ``run`` consecutive elements of ``source``.
 
     Runs are put together from halves, so their cost grows with log(run).
@@ -63,13 +63,13 @@ def _over_runs(df: DataFrame, source: str, into: str, run: int, join: Callable[[
 
 def _grams(df: DataFrame, gram: int) -> DataFrame:
     df = df.withColumn("_hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    return _over_runs(df, "_hashes", "grams", gram, lambda a, b: F.xxhash64(a, b)).drop("_hashes")
+    return over_runs(df, "_hashes", "grams", gram, lambda a, b: F.xxhash64(a, b)).drop("_hashes")
 
 
 def _winnowed(df: DataFrame, window: int, into: str) -> DataFrame:
     """Add ``into``: the distinct hashes that winnowing keeps of ``words``."""
     gram = min(GRAM_WORDS, window)
-    df = _over_runs(_grams(df, gram), "grams", into, window - gram + 1, lambda a, b: F.least(a, b)).drop("grams")
+    df = over_runs(_grams(df, gram), "grams", into, window - gram + 1, lambda a, b: F.least(a, b)).drop("grams")
     return df.withColumn(into, F.array_distinct(into))
 
 

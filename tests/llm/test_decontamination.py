@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from pricelake.llm.decontamination import benchmark_overlap, drop_contaminated
+from pricelake.llm.decontamination import benchmark_overlap, drop_contaminated, over_runs
 
 
 def slow(text, items):
@@ -53,3 +53,10 @@ def test_empty_tables(spark, make_docs):
     rows = benchmark_overlap(make_docs([(1, "one two"), (1, "one two"), (None, "x")]), none).collect()
     assert [(r["n_words"], r["n_hit"], r["contaminated"]) for r in rows if r["doc_id"]] == [(2, 0, False)] * 2 and len(rows) == 3
     assert benchmark_overlap(make_docs([(1, "a")]).where(F.lit(False)), none).count() == 0
+
+
+def test_every_run_is_joined(spark):
+    df = spark.createDataFrame([([3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5],), ([7, 1],), ([],)], "x array<long>")
+    for run in (1, 2, 3, 6, 8, 13):
+        got = [(r["x"], r["sums"]) for r in over_runs(df, "x", "sums", run, lambda a, b: a + b).collect()]
+        assert all(sums == [sum(x[i : i + run]) for i in range(len(x) - run + 1)] for x, sums in got)
