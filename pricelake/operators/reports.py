@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.columns import nan_to_null
+from pricelake.functions.columns import clean_symbol, nan_to_null
 
 SCORE_COLUMNS = (
     "dt", "as_of_date", "ticker", "name", "sector", "industry", "predicted_probability",
@@ -375,3 +375,28 @@ def picks_rounded(score_log: DataFrame, k: int = 5) -> DataFrame:
                 "as_of_date")
         .orderBy("rank", "ticker", "as_of_date")
     )
+
+
+# --- how the selection moves ---------------------------------------------------------------
+
+
+def sector_rotation(score_log: DataFrame) -> DataFrame:
+    """Each sector's share of a week's picks; weeks start on Monday, NULL is a sector."""
+    picks = dedupe_predictions(score_log).where(F.col("picked"))
+    counts = picks.groupBy(F.to_date(F.date_trunc("week", "as_of_date")).alias("week_start"), "sector").agg(
+        F.count("*").alias("picks"))
+    week = Window.partitionBy("week_start")
+    return counts.withColumn("share", F.col("picks") / F.sum("picks").over(week))
+
+
+def pick_turnover(score_log: DataFrame) -> DataFrame:
+    """Per run day, its picks and how many of them the previous run day picked too."""
+    days = score_log.select("dt").distinct()
+    days = days.withColumn("previous_dt", F.lag("dt").over(Window.orderBy("dt")))  # one row per run day
+    picks = score_log.where(F.col("picked")).select("dt", clean_symbol("ticker").alias("ticker")).distinct()
+    before = picks.select(F.col("dt").alias("previous_dt"), "ticker", F.lit(1).alias("again"))
+    per_day = picks.join(days, "dt").join(before, ["previous_dt", "ticker"], "left").groupBy("dt").agg(
+        F.count("*").alias("picks"), F.count("again").alias("kept"))
+    return days.join(per_day, "dt", "left").select(
+        "dt", "previous_dt", F.coalesce("picks", F.lit(0)).alias("picks"),
+        F.when(F.col("previous_dt").isNotNull(), F.coalesce("kept", F.lit(0))).alias("kept"))

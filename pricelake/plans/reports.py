@@ -346,3 +346,32 @@ FROM ({_TOP_PICKS_SQL}) ORDER BY rank
 def picks_rounded(spark: SparkSession, root: str) -> DataFrame:
     """All stored top-five picks with probabilities rounded to four places."""
     return R.picks_rounded(Landed(spark, root).score_log())
+
+
+# How the selection moves --------------------------------------------------------
+
+SECTOR_ROTATION_SQL = f"""
+SELECT CAST(date_trunc('week', as_of_date) AS DATE) AS week_start, sector, count(*) AS picks,
+  count(*) / sum(count(*)) OVER (PARTITION BY date_trunc('week', as_of_date)) AS share
+FROM ({_DEDUPE_PREDICTIONS_SQL}) WHERE picked GROUP BY date_trunc('week', as_of_date), sector
+"""
+
+
+def sector_rotation(spark: SparkSession, root: str) -> DataFrame:
+    """Each sector's share of the stored picks per week."""
+    return R.sector_rotation(Landed(spark, root).score_log())
+
+
+PICK_TURNOVER_SQL = """
+WITH days AS (SELECT dt, lag(dt) OVER (ORDER BY dt) AS previous_dt FROM (SELECT DISTINCT dt FROM score_log)),
+  picks AS (SELECT DISTINCT dt, upper(trim(ticker)) AS ticker FROM score_log WHERE picked)
+SELECT dt, previous_dt, (SELECT count(*) FROM picks p WHERE p.dt = d.dt) AS picks,
+  CASE WHEN previous_dt IS NOT NULL THEN (SELECT count(*) FROM picks p JOIN picks q USING (ticker)
+    WHERE p.dt = d.dt AND q.dt = d.previous_dt) END AS kept
+FROM days d
+"""
+
+
+def pick_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Per run day, how many picks the previous run day had picked too."""
+    return R.pick_turnover(Landed(spark, root).score_log())
