@@ -45,11 +45,15 @@ def test_snapshot_reads_prune_partitions(spark, tmp_path):
     lake = str(tmp_path)
     from pyspark.sql import functions as F
 
-    L.write_snapshots(rows.withColumn("dt", F.lit("2026-01-02")), lake, L.PRICES)
-    L.write_snapshots(rows.withColumn("dt", F.lit("2026-01-03")), lake, L.PRICES)
+    L.write_snapshots(rows.withColumn("dt", F.lit("2026-01-02")), lake, L.PRICES, ["2026-01-02"])
+    L.write_snapshots(rows.withColumn("dt", F.lit("2026-01-03")), lake, L.PRICES, ["2026-01-03"])
     df = L.read_snapshots(spark, lake, L.PRICES, schemas.BRONZE_PRICES, ["2026-01-03"])
-    assert "PartitionFilters: [isnotnull(dt" in plan(df) and df.count() == 1
+    assert df.inputFiles() and all("/dt=2026-01-03/" in f for f in df.inputFiles()) and df.count() == 1
     # rewriting one day leaves the other
-    L.write_snapshots(rows.withColumn("dt", F.lit("2026-01-03")).withColumn("close", F.lit(9.0)), lake, L.PRICES)
+    L.write_snapshots(rows.withColumn("dt", F.lit("2026-01-03")).withColumn("close", F.lit(9.0)), lake, L.PRICES,
+                      ["2026-01-03"])
     both = L.read_snapshots(spark, lake, L.PRICES, schemas.BRONZE_PRICES).orderBy("dt").collect()
     assert [(r["dt"], r["close"]) for r in both] == [("2026-01-02", 1.0), ("2026-01-03", 9.0)]
+    # a day whose new result is empty has no snapshot
+    L.write_snapshots(rows.withColumn("dt", F.lit("2026-01-02")).limit(0), lake, L.PRICES, ["2026-01-02"])
+    assert L.snapshot_dates(spark, lake, L.PRICES) == ["2026-01-03"]
