@@ -125,3 +125,46 @@ def trading_days(quotes: DataFrame) -> DataFrame:
         trading_date("day").alias("trading_date"),
         "rows",
     )
+
+
+def mark_defects(bars: DataFrame) -> DataFrame:
+    """Add ``reasons``: why a clean bar can't be trusted; empty if it can.
+
+    missing_price (any of the four prices is NULL), negative_volume and
+    inverted (high below low), in this order.  A comparison with NULL is no
+    defect, nor is a missing or zero volume.
+    """
+    no_price = F.col("open").isNull() | F.col("high").isNull() | F.col("low").isNull() | F.col("close").isNull()
+    reasons = F.array(
+        F.when(no_price, F.lit("missing_price")),
+        F.when(F.col("volume") < 0, F.lit("negative_volume")),
+        F.when(F.col("high") < F.col("low"), F.lit("inverted")),
+    )
+    return bars.withColumn("reasons", F.array_compact(reasons))
+
+
+def bar_gaps(quotes: DataFrame) -> DataFrame:
+    """Longest runs of sessions that a symbol lacks between its first and last.
+
+    A session is a trading date on which any symbol has a bar, so holidays
+    neither count nor break a run.  The calendar holds one row per session,
+    however many bars there are; each bar is joined to its place there and
+    compared with the symbol's previous one.
+    """
+    seen = drop_empty_bars(normalize_quotes(quotes)).where(F.col("date").isNotNull())
+    seen = seen.select("ticker", trading_date("date").alias("session")).distinct()
+    in_order = Window.orderBy("day")
+    calendar = seen.select(F.col("session").alias("day")).distinct().select(
+        "day",
+        F.row_number().over(in_order).alias("n"),
+        F.lag("day").over(in_order).alias("preceding"),
+        F.lead("day").over(in_order).alias("following"),
+    )
+    history = Window.partitionBy("ticker").orderBy("n")
+    steps = seen.join(calendar, F.col("session") == F.col("day")).select(
+        "ticker",
+        F.lag("following").over(history).alias("gap_start"),
+        F.col("preceding").alias("gap_end"),
+        (F.col("n") - F.lag("n").over(history) - 1).cast("bigint").alias("sessions"),
+    )
+    return steps.where(F.col("sessions") > 0)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.columns import clean_symbol
-from pricelake.operators.bars import has_any_value, normalize_quotes
+from pricelake.functions.columns import clean_symbol, nan_to_null
+from pricelake.operators.bars import drop_empty_bars, has_any_value, normalize_quotes
+from pricelake.schemas import OHLCV
 
 
 def requested_symbols(fetch_batches: DataFrame) -> DataFrame:
@@ -91,3 +92,50 @@ def unpivot_wide_quotes(wide: DataFrame, id_columns: list[str], date_column: str
         *[F.when(~F.isnan(F.col(f"bar.{x}")), F.col(f"bar.{x}")).alias(x.lower()) for x in fields],
     )
     return out.where(has_any_value())
+
+
+def delivery_lag(fetch_batches: DataFrame, quotes: DataFrame) -> DataFrame:
+    """How late each delivery landed, and how many of its bars were revised.
+
+    A bar is revised when the newest delivery of its (symbol, date) is another
+    one and carries other values.  Both the delivery's own bar and the final
+    one come from one exchange on (ticker, date).
+    """
+    version = F.struct("fetched_at", "batch_id", *OHLCV)
+    key = ["ticker", "date"]
+    bars = (
+        drop_empty_bars(normalize_quotes(quotes))
+        .withColumn("last", F.max(version).over(Window.partitionBy(*key)))
+        .withColumn("own", F.max(version).over(Window.partitionBy(*key, "batch_id")))
+        .dropDuplicates([*key, "batch_id"])
+    )
+    values = lambda bar: F.struct(*[F.col(f"{bar}.{c}") for c in OHLCV])
+    revised = ~F.col("last.batch_id").eqNullSafe(F.col("batch_id")) & ~values("last").eqNullSafe(values("own"))
+    counts = bars.groupBy("batch_id").agg(F.count("*").alias("bars"), F.count_if(revised).alias("revised_bars"))
+    # The window's end is midnight UTC, whatever the session's time zone.
+    late = F.unix_micros("fetched_at") - F.unix_date("window_end") * F.lit(86_400_000_000)
+    return fetch_batches.join(counts, "batch_id", "left").select(
+        "batch_id",
+        "window_end",
+        "fetched_at",
+        (late / F.lit(3_600_000_000)).alias("lag_hours"),
+        F.coalesce("bars", F.lit(0)).cast("bigint").alias("bars"),
+        F.coalesce("revised_bars", F.lit(0)).cast("bigint").alias("revised_bars"),
+        F.try_divide("revised_bars", "bars").alias("revised_share"),
+    )
+
+
+def normalize_flat_quotes(frames: DataFrame, symbol: str, id_columns: list[str]) -> DataFrame:
+    """Long bars from flat vendor frames, which don't name their symbol.
+
+    ``frames`` holds frames of one layout: a date column and the five values,
+    their names in any case.  ``symbol`` names the column with the symbol each
+    frame was requested for.  Missing values columns read as NULL, further
+    columns are ignored, and frames without a date column give no rows.  Every
+    other row stays, also empty and repeated ones.
+    """
+    names = {c.lower(): c for c in frames.columns if c not in (symbol, *id_columns)}
+    value = lambda c: nan_to_null(names[c]).cast("double") if c in names else F.lit(None).cast("double")
+    day = F.to_date(F.col(names["date"])) if "date" in names else F.lit(None).cast("date")
+    bars = frames.select(*id_columns, clean_symbol(symbol).alias("ticker"), day.alias("date"), *[value(c).alias(c) for c in OHLCV])
+    return bars if "date" in names else bars.limit(0)

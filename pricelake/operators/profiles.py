@@ -96,6 +96,28 @@ def newest_profiles(symbol_profiles: DataFrame) -> DataFrame:
     return won.select("ticker", *fields, "fetched_at")
 
 
+def symbol_history(symbol_profiles: DataFrame) -> DataFrame:
+    """Profile versions of every symbol with the time in which each held.
+
+    A valid lookup opens a version when any field differs from the lookup
+    before it; failed lookups and exact repeats change nothing.  ``valid_to``
+    is NULL for the current version, which equals ``newest_profiles``.  Of
+    lookups made at the same instant, the one that wins there counts.
+    """
+    fields = [c for c in PROFILE_COLUMNS if c != "ticker"]
+    lookups = parse_profiles(symbol_profiles).groupBy("ticker", "fetched_at").agg(F.max(F.struct(*fields)).alias("profile"))
+    history = Window.partitionBy("ticker").orderBy("fetched_at")
+    opens = ~F.lag("profile").over(history).eqNullSafe(F.col("profile"))
+    versions = (
+        lookups.withColumn("_opens", opens.cast("int"))
+        .withColumn("_version", F.sum("_opens").over(history))
+        .groupBy("ticker", "_version")
+        .agg(F.min("fetched_at").alias("valid_from"), F.max("profile").alias("profile"), F.count("*").alias("lookups"))
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("ticker").orderBy("_version"))
+    return versions.select("ticker", "valid_from", following.alias("valid_to"), "profile.*", "lookups")
+
+
 # --- universe rules -------------------------------------------------------
 
 

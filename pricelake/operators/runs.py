@@ -88,6 +88,60 @@ def run_tickers(run_symbols: DataFrame, symbol_profiles: DataFrame) -> DataFrame
     return run_symbols.select("dt", "ticker").distinct().join(newest, "ticker").select("dt", *P.PROFILE_COLUMNS)
 
 
+def universe_changes(
+    quotes: DataFrame,
+    watchlist_entries: DataFrame,
+    symbol_profiles: DataFrame,
+    run_dates: list,
+    lookback_days: int = params.LOOKBACK_DAYS,
+) -> DataFrame:
+    """Symbols entering or leaving the universe from one run day to the next,
+    with profiles as they were known before each run day.
+
+    A bar puts its symbol among the priced symbols of the run days from the
+    next day until the symbol's next bar, or until the lookback ends.  So each
+    (run day, symbol) comes from one bar, and bars are not copied into runs.
+    A run day without prices takes the watchlists' symbols.
+    """
+    days = sorted({as_date(d) for d in run_dates})
+    spark = quotes.sparkSession
+    runs = spark.createDataFrame(
+        [(i, d, days[i - 1] if i else None) for i, d in enumerate(days)], "run int, day date, previous date")
+    if not days:
+        days = [_dt.date.min + _dt.timedelta(days=lookback_days)]
+    ts, watched = F.col("ts"), watchlist_symbols(watchlist_entries)
+    scoped = quotes.where((ts >= F.lit(_dt.datetime.combine(days[0] - _dt.timedelta(days=lookback_days), _dt.time())))
+                          & (ts < F.lit(_dt.datetime.combine(days[-1], _dt.time()))))
+    sessions = B.drop_empty_bars(B.normalize_quotes(scoped)).select("ticker", "date").distinct()
+    following = F.lead("date").over(Window.partitionBy("ticker").orderBy("date"))
+    until = F.least(following, F.date_add("date", lookback_days))
+    numbered = F.array(*[F.struct(F.lit(i).alias("run"), F.lit(d).alias("day")) for i, d in enumerate(days)])
+    priced = (
+        sessions.join(watched, "ticker", "left_semi")
+        .withColumn("_until", until)
+        .select("ticker", F.inline(F.filter(numbered, lambda r: (r["day"] > F.col("date")) & (r["day"] <= F.col("_until")))))
+    )
+    priced = cut_lineage(priced)
+    without = runs.join(priced.select("run").distinct(), "run", "left_anti")
+    symbols = priced.unionByName(without.select("run", "day").crossJoin(watched))
+
+    # Midnight UTC of the run day, whatever the session's time zone.
+    start = F.timestamp_seconds(F.unix_date("day") * F.lit(86_400))
+    known = (F.col("valid_from") < start) & (F.col("valid_to").isNull() | (F.col("valid_to") >= start))
+    universe = P.filter_universe(symbols.join(P.symbol_history(symbol_profiles), "ticker").where(known))
+
+    mine = Window.partitionBy("ticker").orderBy("run")
+    run, last = F.col("run"), len(days) - 1
+    entered = (run > 0) & ~F.lag("run").over(mine).eqNullSafe(run - 1)
+    left = (run < last) & ~F.lead("run").over(mine).eqNullSafe(run + 1)
+    change = lambda at, name: F.struct(at.alias("run"), F.lit(name).alias("change"))
+    changes = universe.select("ticker", "sector", F.array_compact(F.array(
+        F.when(entered, change(run, "entered")), F.when(left, change(run + 1, "left")))).alias("changes"))
+    text = lambda c: F.date_format(c, "yyyy-MM-dd")
+    return changes.select("ticker", "sector", F.inline("changes")).join(runs, "run").select(
+        text("day").alias("dt"), text("previous").alias("previous_dt"), "ticker", "change", "sector")
+
+
 # --- silver features ------------------------------------------------------------------
 
 
@@ -147,6 +201,22 @@ def final_folds(features: DataFrame) -> DataFrame:
     return features.groupBy("dt").agg(F.max("date").alias("fold_date"))
 
 
+def past_date_folds(features: DataFrame, score_date) -> DataFrame:
+    """(dt, fold_date) to score ``score_date`` instead of a run's newest date.
+
+    A run without labelled rows before that date has no fold; one without rows
+    on it scores its newest date.
+    """
+    day = F.lit(as_date(score_date))
+    found = features.groupBy("dt").agg(
+        F.count_if((F.col("date") < day) & F.col("target").isNotNull()).alias("_train"),
+        F.count_if(F.col("date") == day).alias("_dated"),
+        F.max("date").alias("_newest"),
+    )
+    chosen = F.when(F.col("_dated") > 0, day).otherwise(F.col("_newest"))
+    return found.where("_train > 0").select("dt", chosen.alias("fold_date"))
+
+
 def backtest_folds(features: DataFrame, test_days: int = params.TEST_DAYS, skip_first: int = 10) -> DataFrame:
     """The last ``test_days`` distinct dates of each run; if there are no more
     than that, all but the first ``skip_first``."""

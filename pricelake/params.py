@@ -12,6 +12,9 @@ import datetime as _dt
 # before it are used).
 DEFAULT_RUN_DATE = _dt.date(2027, 1, 1)
 
+# Default date to score when looking back from a run.
+DEFAULT_SCORE_DATE = _dt.date(2026, 12, 15)
+
 # Default instant for point-in-time bar reconstruction.
 DEFAULT_AS_OF_INSTANT = "2026-12-01T00:00:00Z"
 

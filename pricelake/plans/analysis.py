@@ -316,3 +316,26 @@ def realized_pick_precision(spark: SparkSession, root: str) -> DataFrame:
         F.avg("label").alias("precision_at_5"),
         F.max("label").alias("hit_rate"),
     )
+
+
+def score_past_date(spark: SparkSession, root: str, run_date=params.DEFAULT_RUN_DATE,
+                    score_date=params.DEFAULT_SCORE_DATE) -> DataFrame:
+    """Scores, ranks and picks of a past date by a model that knows only what
+    preceded it, beside what then happened."""
+    feats = cut_lineage(RunFrames(spark, root, run_date).features())
+    folds = small_copy(RN.past_date_folds(feats, score_date))
+    _, stats, fit = RN.fit_folds(feats, folds)
+    return RN.scored_folds(feats, folds, stats, fit).select(
+        "ticker", F.col("fold_date").alias("as_of_date"), "sector", "predicted_probability", "rank", "sector_rank", "picked",
+        "target")
+
+
+UNIVERSE_CHANGES_SQL = oracles.UNIVERSE_CHANGES_SQL
+
+
+def universe_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols that entered or left the universe since the previous stored run day."""
+    landed = Landed(spark, root)
+    runs = landed.score_log().select("dt").where(F.col("dt").isNotNull()).distinct().collect()  # one per calendar day
+    return RN.universe_changes(
+        landed.quotes(), landed.watchlist_entries(), landed.symbol_profiles(), [r["dt"] for r in runs])

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelake import params
 from pricelake.operators import bars as B
 from pricelake.operators import deliveries as D
 from pricelake.operators import profiles as P
 from pricelake.operators import watchlists as WL
+from pricelake.session import lake_root
+from pricelake.sources import lake as L
 from pricelake.sources.landed import Landed
 
 # Shared SQL fragment: quotes with a clean symbol, bar day and NaN as NULL.
@@ -165,8 +168,87 @@ def union_watchlists(spark: SparkSession, root: str) -> DataFrame:
     return WL.union_watchlists(Landed(spark, root).watchlist_entries())
 
 
-
-
 def safe_float(spark: SparkSession, root: str) -> DataFrame:
     """Market capitalisation values of raw profiles cleaned into numbers."""
     return P.market_cap_values(Landed(spark, root).symbol_profiles())
+
+
+BAR_GAPS_SQL = f"""
+WITH q AS ({_CLEAN_QUOTES_SQL}),
+seen AS (
+  SELECT DISTINCT ticker, CAST(date - greatest(isodow(date) - 5, 0)::INTEGER AS DATE) AS session
+  FROM q WHERE {_NON_EMPTY}),
+span AS (SELECT ticker, min(session) AS lo, max(session) AS hi FROM seen GROUP BY ticker),
+days AS (SELECT session, row_number() OVER (ORDER BY session) AS n FROM (SELECT DISTINCT session FROM seen)),
+missed AS (
+  SELECT s.ticker, d.session, d.n - row_number() OVER (PARTITION BY s.ticker ORDER BY d.session) AS island
+  FROM span s JOIN days d ON d.session > s.lo AND d.session < s.hi
+  WHERE NOT EXISTS (SELECT 1 FROM seen x WHERE x.ticker = s.ticker AND x.session = d.session))
+SELECT ticker, min(session) AS gap_start, max(session) AS gap_end, count(*) AS sessions
+FROM missed GROUP BY ticker, island
+"""
+
+
+def bar_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions that symbols lack inside their history: indicators count rows,
+    so gaps silently stretch their windows."""
+    return B.bar_gaps(Landed(spark, root).quotes())
+
+
+QUARANTINE_BARS_SQL = f"""
+SELECT * FROM (
+  SELECT *, list_filter([
+    CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL THEN 'missing_price' END,
+    CASE WHEN volume < 0 THEN 'negative_volume' END,
+    CASE WHEN high < low THEN 'inverted' END], lambda x: x IS NOT NULL) AS reasons
+  FROM ({LATEST_BARS_SQL}))
+WHERE len(reasons) > 0
+"""
+
+
+def quarantine_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Split the clean bars into trusted and quarantined ones and store both;
+    returns the quarantined bars with their reasons."""
+    marked = B.mark_defects(B.latest_bars(Landed(spark, root).quotes()))
+    lake = lake_root(spark, root)
+    trusted = F.when(F.size("reasons") == 0, L.TRUSTED).otherwise(L.QUARANTINED)
+    L.write_states(marked.withColumn("state", trusted), lake, L.BARS, [L.TRUSTED, L.QUARANTINED])
+    return L.read_states(spark, lake, L.BARS, marked.schema, [L.QUARANTINED])
+
+
+DELIVERY_LAG_SQL = f"""
+WITH q AS ({_CLEAN_QUOTES_SQL}),
+own AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY batch_id, ticker, date
+      ORDER BY fetched_at DESC, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+               close DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+    FROM q WHERE {_NON_EMPTY}) WHERE rn = 1),
+n AS (
+  SELECT o.batch_id, count(*) AS bars, count(*) FILTER (
+    WHERE l.batch_id <> o.batch_id AND (l.open IS DISTINCT FROM o.open OR l.high IS DISTINCT FROM o.high
+      OR l.low IS DISTINCT FROM o.low OR l.close IS DISTINCT FROM o.close OR l.volume IS DISTINCT FROM o.volume)) AS revised
+  FROM own o JOIN ({LATEST_BARS_SQL}) l USING (ticker, date) GROUP BY o.batch_id)
+SELECT b.batch_id, b.window_end, b.fetched_at,
+  (epoch(b.fetched_at) - epoch(b.window_end)) / 3600.0 AS lag_hours,
+  coalesce(n.bars, 0) AS bars, coalesce(n.revised, 0) AS revised_bars, n.revised / n.bars AS revised_share
+FROM fetch_batches b LEFT JOIN n USING (batch_id)
+"""
+
+
+def delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery: hours between its window's end and its landing, and the
+    share of its bars that a later delivery revised."""
+    landed = Landed(spark, root)
+    return D.delivery_lag(landed.fetch_batches(), landed.quotes())
+
+
+def symbol_history(spark: SparkSession, root: str) -> DataFrame:
+    """Symbol dimension with validity intervals, stored with its current
+    versions apart, so that any past day's profiles can be looked up."""
+    versions = P.symbol_history(Landed(spark, root).symbol_profiles())
+    lake = lake_root(spark, root)
+    state = F.when(F.col("valid_to").isNull(), L.CURRENT).otherwise(L.PAST)
+    L.write_states(versions.withColumn("state", state), lake, L.SYMBOL_HISTORY, [L.CURRENT, L.PAST])
+    return L.read_states(spark, lake, L.SYMBOL_HISTORY, versions.schema, [L.CURRENT, L.PAST])

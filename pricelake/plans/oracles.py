@@ -20,8 +20,8 @@ WHERE lb.date >= {RUN_DAY} - INTERVAL 180 DAY AND lb.date < {RUN_DAY}
   AND lb.ticker IN (SELECT ticker FROM ({UNION_WATCHLISTS_SQL}))
 """
 
-# Every lookup whose payload is a JSON object, parsed; then the newest per symbol.
-PARSED_PROFILES_SQL = """
+# Every lookup whose payload is a JSON object, parsed.
+LOOKUPS_SQL = """
 WITH p AS (
   SELECT upper(trim(ticker)) AS ticker, fetched_at, try_cast(payload AS JSON) AS j FROM symbol_profiles),
 v AS (SELECT * FROM p WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'),
@@ -37,8 +37,13 @@ parsed AS (
     CASE WHEN json_type(j, '$.exchange') IS NULL THEN '' ELSE j->>'$.exchange' END AS exchange,
     CASE WHEN json_type(j, '$.quoteType') IS NULL THEN '' ELSE j->>'$.quoteType' END AS quote_type
   FROM v)
+SELECT ticker, name, sector, industry, market_cap, exchange, quote_type, fetched_at FROM parsed
+"""
+
+# The newest of them per symbol.
+PARSED_PROFILES_SQL = f"""
 SELECT ticker, name, sector, industry, market_cap, exchange, quote_type, fetched_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC) AS rn FROM parsed) WHERE rn = 1
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC) AS rn FROM ({LOOKUPS_SQL})) WHERE rn = 1
 """
 
 QUOTE_TYPE_RULE = "coalesce(quote_type IN ('EQUITY', '') AND quote_type NOT IN ('ETF', 'MUTUALFUND', 'WARRANT'), false)"
@@ -73,3 +78,31 @@ SELECT f.*, u.name, u.sector, u.industry
 FROM ({indicators_sql(_SILVER_BARS_SQL)}) f LEFT JOIN ({UNIVERSE_SQL}) u USING (ticker)
 WHERE f.rsi_14d IS NOT NULL AND f.atr_14d IS NOT NULL AND f.sma_20d IS NOT NULL AND f.vol_avg_20d IS NOT NULL
 """
+
+# Universe of every stored run day with profiles as known then, compared from day to day.
+UNIVERSE_CHANGES_SQL = f"""
+WITH runs AS (
+  SELECT dt, row_number() OVER (ORDER BY dt) AS n, lag(dt) OVER (ORDER BY dt) AS previous_dt
+  FROM (SELECT DISTINCT dt FROM score_log WHERE dt IS NOT NULL)),
+watched AS (SELECT ticker FROM ({UNION_WATCHLISTS_SQL})),
+priced AS (
+  SELECT DISTINCT r.dt, b.ticker FROM runs r JOIN ({LATEST_BARS_SQL}) b
+    ON b.date < CAST(r.dt AS DATE) AND b.date >= CAST(r.dt AS DATE) - INTERVAL 180 DAY
+  WHERE b.ticker IN (SELECT ticker FROM watched)),
+symbols AS (
+  SELECT * FROM priced UNION ALL
+  SELECT r.dt, w.ticker FROM runs r, watched w WHERE r.dt NOT IN (SELECT dt FROM priced)),
+known AS (
+  SELECT s.dt, p.*, row_number() OVER (PARTITION BY s.dt, p.ticker ORDER BY p.fetched_at DESC) AS rn
+  FROM symbols s JOIN ({LOOKUPS_SQL}) p ON p.ticker = s.ticker AND p.fetched_at < CAST(CAST(s.dt AS DATE) AS TIMESTAMPTZ)),
+universe AS (
+  SELECT r.n, k.ticker, k.sector FROM known k JOIN runs r USING (dt)
+  WHERE rn = 1 AND {QUOTE_TYPE_RULE} AND {SYMBOL_NAME_RULE} AND {SECTOR_RULE} AND {EXCHANGE_RULE}),
+changes AS (
+  SELECT n, ticker, 'entered' AS change, sector FROM universe u
+  WHERE n > 1 AND NOT EXISTS (SELECT 1 FROM universe o WHERE o.ticker = u.ticker AND o.n = u.n - 1)
+  UNION ALL
+  SELECT n + 1, ticker, 'left', sector FROM universe u
+  WHERE NOT EXISTS (SELECT 1 FROM universe o WHERE o.ticker = u.ticker AND o.n = u.n + 1))
+SELECT r.dt, r.previous_dt, c.ticker, c.change, c.sector FROM changes c JOIN runs r USING (n)
+"""

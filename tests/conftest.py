@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -50,6 +51,8 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
             df[c] = s.astype("datetime64[us]")
         elif s.dtype == object and s.map(lambda v: isinstance(v, dt.date) and not isinstance(v, dt.datetime)).any():
             df[c] = pd.to_datetime(s).astype("datetime64[us]")
+        elif s.dtype == object:
+            df[c] = s.map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v)
     return df
 
 
