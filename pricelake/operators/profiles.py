@@ -220,8 +220,10 @@ def market_cap_values(symbol_profiles: DataFrame) -> DataFrame:
         clean_symbol("ticker").alias("ticker"), "fetched_at", "payload", _payload().alias("_v")
     )
     val = _key(v, "marketCap")
-    number_text = F.regexp_extract(F.col("payload"), r'"marketCap"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1)
-    raw = F.when(_is_number(val) & (number_text != ""), number_text).otherwise(F.to_json(val))
+    # A number keeps its digits as written; nested objects may hold other values of the same name.
+    texts = F.regexp_extract_all(F.col("payload"), F.lit(r'"marketCap"\s*:\s*(-?[0-9][0-9.eE+\-]*)'), F.lit(1))
+    own = F.filter(texts, lambda t: t.try_cast("double") == F.try_variant_get(v, "$.marketCap", "double"))
+    raw = F.when(_is_number(val), F.coalesce(F.get(own, 0), F.to_json(val))).otherwise(F.to_json(val))
     is_string = F.schema_of_variant(val) == "STRING"
     value = F.when(_is_number(val), finite_or_null(F.try_variant_get(v, "$.marketCap", "double"))).when(
         is_string, safe_float(F.try_variant_get(v, "$.marketCap", "string"))

@@ -3,7 +3,7 @@
 These read the landed tables and build the run's prices, universe and
 features in memory with the same operators the daily stages use, without
 writing snapshots: they answer questions about a run (its model, its
-universe, its quality) without side effects.
+universe, its quality) and leave the lake as it is.
 """
 
 from __future__ import annotations

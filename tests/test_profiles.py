@@ -73,3 +73,10 @@ def test_universe_rules(spark):
     funnel = [(r["step"], r["name"], r["remaining"], r["removed"]) for r in P.universe_funnel(df).orderBy("step").collect()]
     assert funnel[0] == (0, "parsed", 12, 0)
     assert [f[2] for f in funnel] == [12, 10, 6, 5, 4]
+
+
+def test_market_cap_text_is_that_of_the_top_level_key(spark):
+    payload = '{"peer": {"marketCap": 7}, "marketCap": 1.50e3}'
+    rows = spark.createDataFrame([("ABC", None, payload)], "ticker string, fetched_at timestamp, payload string")
+    found = P.market_cap_values(rows).first()
+    assert (found["raw"], found["value"]) == ("1.50e3", 1500.0)
