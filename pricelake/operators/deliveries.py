@@ -64,34 +64,31 @@ def batch_quality_report(fetch_batches: DataFrame, quotes: DataFrame) -> DataFra
 
 
 def unpivot_wide_quotes(wide: DataFrame, id_columns: list[str], date_column: str = "ts") -> DataFrame:
-    """Wide vendor frames back to long bars.
+    """Wide vendor frames back to long bars, in one pass over ``wide``.
 
     ``wide`` has the ``id_columns`` (for example the delivery id), a
-    timestamp column and one nullable struct<Open, High, Low, Close, Volume>
-    column per symbol, named by the symbol.  Every other column is unpivoted;
-    rows whose struct is NULL or has no value are dropped, as are symbols
-    lacking a field.  NaN counts as missing.
+    timestamp column and nullable struct<Open, High, Low, Close, Volume>
+    bars: one column per symbol, named by the symbol, or, where frames with
+    different symbols share a table, a column that maps symbols to bars.
+    Symbols lacking a field are dropped, as are bars that are NULL or have no
+    value.  NaN counts as missing.
     """
     fields = ("Open", "High", "Low", "Close", "Volume")
-    symbol_cols = []
+    complete = lambda t: set(fields) <= set(getattr(t, "names", []))
+    pair = lambda symbol, bar: F.struct(symbol.alias("ticker"), *[bar[x].cast("double").alias(x.lower()) for x in fields])
+    columns, maps = [], []
     for f in wide.schema.fields:
-        if f.name in id_columns or f.name == date_column:
+        if f.name in (*id_columns, date_column):
             continue
-        names = {x.name for x in getattr(f.dataType, "fields", [])}
-        if all(x in names for x in fields):
-            symbol_cols.append(f.name)
-    keep = [*id_columns, date_column]
-    projected = wide.select(
-        *keep, *[F.struct(*[F.col(f"`{s}`.{x}").alias(x) for x in fields]).alias(s) for s in symbol_cols]
-    )
-    long = projected.unpivot(keep, [F.col(f"`{s}`") for s in symbol_cols], "ticker", "bar")
-    out = long.select(
-        *id_columns,
-        "ticker",
-        F.to_date(F.col(date_column)).alias("date"),
-        *[F.when(~F.isnan(F.col(f"bar.{x}")), F.col(f"bar.{x}")).alias(x.lower()) for x in fields],
-    )
-    return out.where(has_any_value())
+        bars = F.col(f"`{f.name}`")
+        if complete(f.dataType):
+            columns.append(pair(F.lit(f.name), bars))
+        elif complete(getattr(f.dataType, "valueType", None)):
+            entries = F.coalesce(F.map_entries(bars), F.array())
+            maps.append(F.transform(entries, lambda e: pair(e["key"], e["value"])))
+    none = F.array().cast("array<struct<ticker: string, open: double, high: double, low: double, close: double, volume: double>>")
+    long = wide.select(*id_columns, F.to_date(date_column).alias("date"), F.inline(F.concat(none, F.array(*columns) if columns else none, *maps)))
+    return long.select(*id_columns, "ticker", "date", *[nan_to_null(c).alias(c) for c in OHLCV]).where(has_any_value())
 
 
 def delivery_lag(fetch_batches: DataFrame, quotes: DataFrame) -> DataFrame:

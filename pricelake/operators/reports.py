@@ -92,20 +92,17 @@ def snapshot_sizes(tables: dict[str, DataFrame]) -> DataFrame:
 # --- one scored date -----------------------------------------------------------
 
 
-def scored_rows(score_log: DataFrame) -> DataFrame:
-    """Newest-run rows with NaN probabilities as NULL."""
-    return dedupe_predictions(score_log).withColumn("predicted_probability", nan_to_null("predicted_probability"))
+def scored_on(score_log: DataFrame, d=None) -> tuple[DataFrame, object]:
+    """Newest-run rows of one as_of_date (default the newest) and that date.
 
-
-def newest_scored_date(rows: DataFrame):
-    return rows.agg(F.max("as_of_date")).first()[0]
-
-
-def rows_on(rows: DataFrame, d=None) -> tuple[DataFrame, object]:
-    """Rows of one as_of_date (default the newest) and that date."""
+    The date is filtered before the reduction, so only its rows are shuffled.
+    NaN probabilities become NULL.
+    """
+    history = prediction_history(score_log)
     if d is None:
-        d = newest_scored_date(rows)
-    return rows.where(F.col("as_of_date") == _date_lit(d)), d
+        d = history.agg(F.max("as_of_date")).first()[0]
+    rows = newest_per_key(history.where(F.col("as_of_date") == _date_lit(d)), ["as_of_date", "ticker"])
+    return rows.withColumn("predicted_probability", nan_to_null("predicted_probability")), d
 
 
 def prediction_dates(score_log: DataFrame) -> DataFrame:
@@ -115,7 +112,7 @@ def prediction_dates(score_log: DataFrame) -> DataFrame:
 
 
 def picks_for_date(score_log: DataFrame, d=None) -> DataFrame:
-    day, _ = rows_on(scored_rows(score_log), d)
+    day, _ = scored_on(score_log, d)
     return day.where(F.col("picked")).select(
         "rank", "ticker", "name", "sector", "industry", "predicted_probability", "last_close", "sector_rank",
         "top_features",
@@ -123,7 +120,7 @@ def picks_for_date(score_log: DataFrame, d=None) -> DataFrame:
 
 
 def headline_kpis(score_log: DataFrame, metric_log: DataFrame, d=None) -> DataFrame:
-    day, d = rows_on(scored_rows(score_log), d)
+    day, d = scored_on(score_log, d)
     scored = day.agg(
         F.count("*").alias("tickers_scored"),
         F.max(F.when(F.col("picked"), F.col("predicted_probability"))).alias("best_probability"),
@@ -138,7 +135,7 @@ def headline_kpis(score_log: DataFrame, metric_log: DataFrame, d=None) -> DataFr
 
 
 def top_probabilities(score_log: DataFrame, d=None, n: int = 20) -> DataFrame:
-    day, _ = rows_on(scored_rows(score_log), d)
+    day, _ = scored_on(score_log, d)
     cutoff = day.agg(F.min(F.when(F.col("picked"), F.col("predicted_probability"))).alias("pick_cutoff"))
     top = (
         day.where(F.col("predicted_probability").isNotNull())
@@ -150,7 +147,7 @@ def top_probabilities(score_log: DataFrame, d=None, n: int = 20) -> DataFrame:
 
 
 def probability_histogram(score_log: DataFrame, d=None, bins: int = 30) -> DataFrame:
-    day, _ = rows_on(scored_rows(score_log), d)
+    day, _ = scored_on(score_log, d)
     p = F.col("predicted_probability")
     b = F.least(F.floor(p * F.lit(bins)).cast("int") + F.lit(1), F.lit(bins))
     return (
@@ -168,7 +165,7 @@ def probability_histogram(score_log: DataFrame, d=None, bins: int = 30) -> DataF
 
 
 def picks_by_sector(score_log: DataFrame, d=None) -> DataFrame:
-    day, _ = rows_on(scored_rows(score_log), d)
+    day, _ = scored_on(score_log, d)
     return (
         day.where(F.col("picked") & F.col("sector").isNotNull())
         .groupBy("sector")
@@ -178,7 +175,7 @@ def picks_by_sector(score_log: DataFrame, d=None) -> DataFrame:
 
 
 def sector_probability_stats(score_log: DataFrame, d=None) -> DataFrame:
-    day, _ = rows_on(scored_rows(score_log), d)
+    day, _ = scored_on(score_log, d)
     return (
         day.where(F.col("sector").isNotNull())
         .groupBy("sector")
@@ -400,3 +397,47 @@ def pick_turnover(score_log: DataFrame) -> DataFrame:
     return days.join(per_day, "dt", "left").select(
         "dt", "previous_dt", F.coalesce("picks", F.lit(0)).alias("picks"),
         F.when(F.col("previous_dt").isNotNull(), F.coalesce("kept", F.lit(0))).alias("kept"))
+
+
+# --- scores against what happened ------------------------------------------------
+
+
+def _with_outcome(scores: DataFrame, outcomes: DataFrame, how: str) -> DataFrame:
+    """Scores with the ``outcomes`` (ticker, date, target, ...) of their bar."""
+    bars = outcomes.withColumnsRenamed({"ticker": "_bar", "date": "_date"})
+    return scores.join(bars, (clean_symbol("ticker") == F.col("_bar")) & (F.col("as_of_date") == F.col("_date")), how)
+
+
+def probability_calibration(score_log: DataFrame, outcomes: DataFrame, bins: int = 10) -> DataFrame:
+    """Predicted probabilities against observed label rates, in equal bins.
+
+    Newest-run scores count, picked or not, if they lie in [0, 1] and their
+    bar has a label.
+    """
+    p, y = F.col("predicted_probability"), F.col("target")
+    scores = dedupe_predictions(score_log).where((p >= 0) & (p <= 1))  # NaN is greater than any number
+    labelled = _with_outcome(scores, outcomes.where(y.isNotNull()), "inner")
+    place = F.least(F.floor(p * bins).cast("int") + 1, F.lit(bins))
+    return labelled.groupBy(place.alias("bin")).agg(
+        F.count("*").alias("rows"), F.avg(p).alias("avg_probability"), F.avg(y).alias("observed_rate"),
+        F.avg((p - y) * (p - y)).alias("brier"))
+
+
+def selection_benchmark(score_log: DataFrame, outcomes: DataFrame, k: int = 5) -> DataFrame:
+    """Outcome of the stored picks, of a plain top k, and of the whole universe.
+
+    ``outcomes`` also holds ``move``, the next bar's relative rise above its
+    open, which unlike the label doesn't depend on the share price.
+    """
+    p = nan_to_null("predicted_probability")
+    best = Window.partitionBy("as_of_date").orderBy(p.desc_nulls_last(), "ticker")
+    scores = dedupe_predictions(score_log).withColumn("_plain", F.row_number().over(best) <= k)
+    chosen = F.array_compact(F.array(
+        F.when(F.col("picked"), "diversified"), F.when(F.col("_plain"), "plain"), F.lit("universe")))
+    return (
+        _with_outcome(scores, outcomes, "left")
+        .select("as_of_date", F.explode(chosen).alias("selection"), "target", "move")
+        .groupBy("as_of_date", "selection")
+        .agg(F.count("*").alias("picks"), F.count("target").alias("labelled"), F.avg("target").alias("precision"),
+             F.avg("move").alias("avg_move"))
+    )

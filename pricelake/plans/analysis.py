@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import params
+from pricelake.functions.columns import clean_symbol
 from pricelake.operators import bars as B
 from pricelake.operators import indicators as I
 from pricelake.operators import model as M
@@ -287,6 +288,17 @@ FROM picks p LEFT JOIN lab l USING (ticker, as_of_date) GROUP BY p.as_of_date
 """
 
 
+def _outcomes(quotes: DataFrame, symbols: DataFrame) -> DataFrame:
+    """What followed each bar of ``symbols``: the label and the next bar's
+    relative rise above its open."""
+    bars = B.latest_bars(quotes).join(symbols, "ticker", "left_semi")
+    w = I.symbol_window()
+    high, open_ = F.lead("high").over(w), F.lead("open").over(w)
+    label = F.when(high - open_ >= params.TARGET_MOVE, 1.0).otherwise(0.0)
+    return bars.select("ticker", "date", F.when(F.lead("date").over(w).isNotNull(), label).alias("target"),
+                       F.try_divide(high - open_, open_).alias("move"))
+
+
 def realized_pick_precision(spark: SparkSession, root: str) -> DataFrame:
     """Stored daily picks scored against what the next bar actually did.
 
@@ -299,25 +311,64 @@ def realized_pick_precision(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col("picked"))
         .select("as_of_date", F.upper(F.trim("ticker")).alias("ticker"))
     )
-    bars = B.latest_bars(landed.quotes()).join(picks.select("ticker").distinct(), "ticker", "left_semi")
-    w = I.symbol_window()
-    move = F.lead("high").over(w) - F.lead("open").over(w)
-    labels = bars.select(
-        "ticker",
-        F.col("date").alias("as_of_date"),
-        F.when(F.lead("date").over(w).isNotNull(), F.when(move >= params.TARGET_MOVE, 1.0).otherwise(0.0)).alias(
-            "label"
-        ),
-    )
+    labels = _outcomes(landed.quotes(), picks.select("ticker").distinct()).withColumnRenamed("date", "as_of_date")
     joined = picks.join(labels, ["ticker", "as_of_date"], "left")
     return joined.groupBy("as_of_date").agg(
         F.count("*").alias("picks"),
-        F.count("label").alias("labelled"),
-        F.avg("label").alias("precision_at_5"),
-        F.max("label").alias("hit_rate"),
+        F.count("target").alias("labelled"),
+        F.avg("target").alias("precision_at_5"),
+        F.max("target").alias("hit_rate"),
     )
 
 
+_OUTCOMES_SQL = f"""
+SELECT ticker, date AS as_of_date,
+  CASE WHEN lead(date) OVER w IS NULL THEN NULL
+       WHEN lead(high) OVER w - lead(open) OVER w >= 1.0 THEN 1.0 ELSE 0.0 END AS label,
+  (lead(high) OVER w - lead(open) OVER w) / nullif(lead(open) OVER w, 0) AS move
+FROM ({bars.LATEST_BARS_SQL}) WINDOW w AS (PARTITION BY ticker ORDER BY date)
+"""
+
+PROBABILITY_CALIBRATION_SQL = f"""
+WITH s AS (SELECT upper(trim(ticker)) AS ticker, as_of_date, predicted_probability AS p
+           FROM ({reports.DEDUPE_PREDICTIONS_SQL}) WHERE predicted_probability BETWEEN 0 AND 1)
+SELECT least(CAST(floor(p * 10) AS INTEGER) + 1, 10) AS bin, count(*) AS rows, avg(p) AS avg_probability,
+  avg(label) AS observed_rate, avg((p - label) * (p - label)) AS brier
+FROM s JOIN ({_OUTCOMES_SQL}) o USING (ticker, as_of_date) WHERE label IS NOT NULL GROUP BY 1
+"""
+
+
+def probability_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Whether stored probabilities match how often the next bar reached the target."""
+    scores = Landed(spark, root).score_log()
+    return R.probability_calibration(scores, _scored_outcomes(spark, root))
+
+
+# NaN is found by its text: Parquet statistics leave it out, and isnan() is folded to false by them.
+SELECTION_BENCHMARK_SQL = f"""
+WITH s AS (
+  SELECT upper(trim(ticker)) AS ticker, as_of_date, picked,
+    row_number() OVER (PARTITION BY as_of_date ORDER BY CAST(predicted_probability AS VARCHAR) = 'nan', predicted_probability DESC, ticker) AS n
+  FROM ({reports.DEDUPE_PREDICTIONS_SQL})),
+c AS (
+  SELECT ticker, as_of_date, 'diversified' AS selection FROM s WHERE picked
+  UNION ALL SELECT ticker, as_of_date, 'plain' FROM s WHERE n <= 5
+  UNION ALL SELECT ticker, as_of_date, 'universe' FROM s)
+SELECT as_of_date, selection, count(*) AS picks, count(label) AS labelled, avg(label) AS "precision", avg(move) AS avg_move
+FROM c LEFT JOIN ({_OUTCOMES_SQL}) o USING (ticker, as_of_date) GROUP BY as_of_date, selection
+"""
+
+
+def selection_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The diversified picks beside a plain top five and the whole universe."""
+    return R.selection_benchmark(Landed(spark, root).score_log(), _scored_outcomes(spark, root))
+
+
+def _scored_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    landed = Landed(spark, root)
+    return _outcomes(landed.quotes(), landed.score_log().select(clean_symbol("ticker").alias("ticker")).distinct())
+
+
 def score_past_date(spark: SparkSession, root: str, run_date=params.DEFAULT_RUN_DATE,
                     score_date=params.DEFAULT_SCORE_DATE) -> DataFrame:
     """Scores, ranks and picks of a past date by a model that knows only what
