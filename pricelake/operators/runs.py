@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -226,18 +227,6 @@ def backtest_folds(features: DataFrame, test_days: int = params.TEST_DAYS, skip_
     return t.where(chosen).select("dt", F.col("date").alias("fold_date"))
 
 
-def fold_training_rows(features: DataFrame, folds: DataFrame, feature_names=params.MODEL_FEATURES) -> DataFrame:
-    """Rows of each fold's training set: same run, dated before the fold, labelled.
-
-    A join on dt with a range condition; the folds table has one row per
-    run and fold, so it is broadcast.
-    """
-    labelled = features.where(F.col("target").isNotNull()).select("dt", "date", "target", *feature_names)
-    f = F.broadcast(folds.select("dt", F.col("fold_date").alias("_fold")))
-    joined = labelled.join(f, (labelled["dt"] == f["dt"]) & (labelled["date"] < f["_fold"]))
-    return joined.select(labelled["dt"], F.col("_fold").alias("fold_date"), "target", *feature_names)
-
-
 def fold_scoring_rows(features: DataFrame, folds: DataFrame) -> DataFrame:
     """Rows dated on each fold's date (the rows that fold scores)."""
     f = folds.select("dt", F.col("fold_date").alias("date"))
@@ -246,37 +235,72 @@ def fold_scoring_rows(features: DataFrame, folds: DataFrame) -> DataFrame:
 
 # --- fitting, scoring, selection ----------------------------------------------------------
 
-KEYS = ["dt", "fold_date"]
+KEYS = M.KEYS
+
 
+def training_rows(features: DataFrame, feature_names=params.MODEL_FEATURES) -> DataFrame:
+    """The labelled rows, from which each fold takes those dated before it."""
+    return features.where(F.col("target").isNotNull()).select("dt", "date", "target", *feature_names)
 
-def fit_folds(features: DataFrame, folds: DataFrame, min_rows: int = 1, feature_names=params.MODEL_FEATURES):
-    """Statistics and fitted parameters for every (dt, fold_date) group.
 
-    The labelled rows are checkpointed once, without fold copies; each pass
-    over a fold's training set re-derives it with a broadcast range join, so
-    the fold expansion is never stored.  Groups with fewer than ``min_rows``
-    training rows are left out; groups with one class have no fit.
+def fit_folds(features: DataFrame, folds: DataFrame, min_rows: int = 1, penalty: float = 1.0) -> tuple[DataFrame, M.FitResult]:
+    """Statistics of every fold, and the fits of those with ``min_rows`` training
+    rows and both classes.
+
+    ``features`` is read several times, so it should be a stored table.
+    """
+    rows = training_rows(features)
+    stats = M.training_statistics(rows, small_copy(folds.select(*KEYS)))
+    return stats, M.fit_logistic(rows, stats.where(F.col("n_rows") >= min_rows), penalty=penalty)
+
+
+def fold_diagnostics(features: DataFrame, folds: DataFrame, min_rows: int = params.MIN_TRAIN_ROWS) -> DataFrame:
+    """Size, class balance and quality of every fold's fit, one row per fold."""
+    spark = features.sparkSession
+    folds = small_copy(folds.select(*KEYS))
+    stats, fit = fit_folds(features, folds, min_rows)
+    fits = spark.createDataFrame(
+        [(*k, f.passes, f.converged, f.loss, float(np.abs(f.theta[1:]).max())) for k, f in fit.folds.items()],
+        "dt string, fold_date date, passes int, converged boolean, final_loss double, largest_coefficient double")
+    n = F.coalesce("n_rows", F.lit(0)).cast("long")
+    return folds.join(M.fold_sizes(stats), KEYS, "left").join(fits, KEYS, "left").select(
+        F.to_date("dt").alias("run_date"), F.col("fold_date").alias("as_of_date"), n.alias("training_rows"),
+        F.round(F.coalesce("positive_rate", F.lit(0.0)) * n).cast("long").alias("positives"), "positive_rate",
+        F.col("passes").isNotNull().alias("fitted"), "passes", "converged", "final_loss", "largest_coefficient")
+
+
+def penalty_losses(features: DataFrame, folds: DataFrame, penalties, min_rows: int = params.MIN_TRAIN_ROWS) -> DataFrame:
+    """Mean log-loss on the folds' own dates for every penalty; the best is marked.
+
+    Every fold is fitted on what preceded it, so its date is unseen.  Of equal
+    losses the greater penalty is best.
     """
-    labelled = features.where(F.col("target").isNotNull()).select("dt", "date", "target", *feature_names)
-    # Spread the compact rows over the cluster before the fold expansion
-    # multiplies them (a small upstream stage may have been coalesced).
-    parallelism = features.sparkSession.sparkContext.defaultParallelism
-    base = cut_lineage(labelled.repartition(parallelism))
-    folds = small_copy(folds.select("dt", "fold_date"))
-    train = fold_training_rows(base, folds, feature_names)
-    sizes = small_copy(train.groupBy(*KEYS).agg(F.count("*").alias("_n")))
-    eligible = sizes.where(F.col("_n") >= min_rows).select(*KEYS)
-    train = train.join(F.broadcast(eligible), KEYS, "left_semi")
-    stats = M.training_statistics(train, KEYS, feature_names)
-    fit = M.fit_logistic(train, stats, KEYS, feature_names)
-    return train, stats, fit
+    spark = features.sparkSession
+    rows, folds = training_rows(features), small_copy(folds.select(*KEYS))
+    stats = M.training_statistics(rows, folds)
+    unseen = fold_scoring_rows(features, folds).where(F.col("target").isNotNull())
+    tried = spark.createDataFrame([(float(q),) for q in sorted(set(penalties))], "penalty double")
+    scored = None
+    for q in sorted(set(penalties)):
+        fit = M.fit_logistic(rows, stats.where(F.col("n_rows") >= min_rows), penalty=float(q))
+        mine = M.score(unseen, stats, fit).select(F.lit(float(q)).alias("penalty"), *KEYS, "target", "log_odds")
+        scored = mine if scored is None else scored.unionByName(mine)
+    against = F.when(F.col("target") == 1, -F.col("log_odds")).otherwise(F.col("log_odds"))
+    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+    losses = scored.groupBy("penalty").agg(
+        F.count_distinct(*KEYS).alias("folds"), F.count("*").alias("scored_rows"), F.avg(loss).alias("log_loss"))
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("log_loss"), F.desc("penalty")))  # one row per penalty
+    none = F.lit(0).cast("long")
+    return tried.join(losses, "penalty", "left").select(
+        "penalty", F.coalesce("folds", none).alias("folds"), F.coalesce("scored_rows", none).alias("scored_rows"), "log_loss",
+        (F.col("log_loss").isNotNull() & (place == 1)).alias("best"))
 
 
 def scored_folds(features: DataFrame, folds: DataFrame, stats: DataFrame, fit, k: int = params.TOP_K,
                  quotas=None) -> DataFrame:
     """Score each fold's date with its fold's model and select its picks."""
     rows = fold_scoring_rows(features, folds)
-    scored = M.score(rows, stats, fit, KEYS)
+    scored = M.score(rows, stats, fit)
     return diversified_top_k(scored, KEYS, score="predicted_probability", k=k, quotas=quotas)
 
 
@@ -298,27 +322,20 @@ def predictions(scored: DataFrame) -> DataFrame:
     )
 
 
-def backtest_metrics(scored: DataFrame, train: DataFrame, eligible: DataFrame) -> DataFrame:
-    """One row per evaluated fold: precision@k and hit rate of its picks,
-    rows scored and the training label mean."""
+def backtest_metrics(scored: DataFrame, evaluated: DataFrame) -> DataFrame:
+    """One row per fold of ``evaluated`` (keys and the training set's
+    positive_rate): precision@k and hit rate of its picks, and rows scored."""
     y = F.col("target")
     per_fold = scored.groupBy(*KEYS).agg(
         F.count("*").alias("num_tickers_scored"),
         F.avg(F.when(F.col("picked"), y)).alias("precision_at_5"),
         F.max(F.when(F.col("picked"), y)).alias("_best"),
     )
-    label_mean = train.groupBy(*KEYS).agg(F.avg("target").alias("positive_rate"))
-    return (
-        per_fold.join(label_mean, KEYS)
-        .join(F.broadcast(eligible), KEYS, "left_semi")
-        .select(
-            "dt",
-            F.col("fold_date").alias("as_of_date"),
-            "precision_at_5",
-            F.when(F.col("_best").isNotNull(), F.when(F.col("_best") >= 1, F.lit(1.0)).otherwise(F.lit(0.0))).alias(
-                "hit_rate"
-            ),
-            F.col("num_tickers_scored").cast("bigint"),
-            "positive_rate",
-        )
+    return per_fold.join(F.broadcast(evaluated), KEYS).select(
+        "dt",
+        F.col("fold_date").alias("as_of_date"),
+        "precision_at_5",
+        F.when(F.col("_best").isNotNull(), F.when(F.col("_best") >= 1, F.lit(1.0)).otherwise(F.lit(0.0))).alias("hit_rate"),
+        F.col("num_tickers_scored").cast("bigint"),
+        "positive_rate",
     )

@@ -56,6 +56,7 @@ TARGET_MOVE = 1.0
 TOP_K = 5
 TEST_DAYS = 30
 MIN_TRAIN_ROWS = 50
+PENALTIES = (1, 10, 100, 1000, 10000)  # strengths compared; the model itself uses 1
 SECTOR_QUOTAS = {"Technology": 2, "Healthcare": 2, "Communication Services": 1}
 
 # The 13 model features, in model order (position 1..13).

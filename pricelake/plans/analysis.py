@@ -28,13 +28,12 @@ from pricelake.sources.landed import Landed
 
 
 class RunFrames:
-    """A run day's prices, parsed tickers, universe and features, lazily."""
+    """Prices, parsed tickers, universe and features of run days, lazily."""
 
-    def __init__(self, spark: SparkSession, root: str, run_date=params.DEFAULT_RUN_DATE):
+    def __init__(self, spark: SparkSession, root: str, *run_dates):
         self.spark = spark
         self.landed = Landed(spark, root)
-        self.days = [RN.as_date(run_date)]
-        self.dt = self.days[0].isoformat()
+        self.days = [RN.as_date(d) for d in run_dates]
         self._prices = None
 
     def prices(self) -> DataFrame:
@@ -49,8 +48,9 @@ class RunFrames:
     def parsed(self) -> DataFrame:
         """The run's symbols (price tickers, else the watchlists) with parsed profiles."""
         priced = self.prices().select("dt", "ticker").distinct()
-        if priced.isEmpty():
-            priced = watchlist_symbols(self.landed.watchlist_entries()).select(F.lit(self.dt).alias("dt"), "ticker")
+        runs = self.spark.createDataFrame([(d.isoformat(),) for d in self.days], "dt string")
+        without = runs.join(priced.select("dt").distinct(), "dt", "left_anti")
+        priced = priced.unionByName(without.crossJoin(watchlist_symbols(self.landed.watchlist_entries())))
         return RN.run_tickers(priced, self.landed.symbol_profiles())
 
     def universe(self) -> DataFrame:
@@ -60,20 +60,11 @@ class RunFrames:
         return RN.run_features(self.prices(), self.universe())
 
 
-def _final_fit(spark: SparkSession, root: str, run_date, fit: bool = True):
-    feats = cut_lineage(RunFrames(spark, root, run_date).features())
-    folds = RN.final_folds(feats)
-    if fit:
-        return RN.fit_folds(feats, folds)
-    train = RN.fold_training_rows(feats, small_copy(folds))
-    return train, M.training_statistics(train, RN.KEYS), None
-
-
 def model_coefficients(spark: SparkSession, root: str, run_date=params.DEFAULT_RUN_DATE) -> DataFrame:
     """The run's fitted coefficients on the standardised scale, and the intercept."""
-    train, _, fit = _final_fit(spark, root, run_date)
-    coefs = M.coefficients_frame(spark, fit, train.select(*RN.KEYS).schema)
-    return coefs.select("feature", "position", "coefficient")
+    feats = cut_lineage(RunFrames(spark, root, run_date).features())
+    _, fit = RN.fit_folds(feats, RN.final_folds(feats))
+    return M.coefficients_frame(spark, fit).select("feature", "position", "coefficient")
 
 
 TRAINING_STATISTICS_SQL = f"""
@@ -104,7 +95,8 @@ GROUP BY l.feature, l.position, m.median ORDER BY position
 
 def training_statistics(spark: SparkSession, root: str, run_date=params.DEFAULT_RUN_DATE) -> DataFrame:
     """Per model feature: the preprocessing statistics and class balance of the fit."""
-    _, stats, _ = _final_fit(spark, root, run_date, fit=False)
+    feats = cut_lineage(RunFrames(spark, root, run_date).features())
+    stats = M.training_statistics(RN.training_rows(feats), small_copy(RN.final_folds(feats)))
     return stats.select(
         "feature", "position", "nulls", "median", "mean", "stddev", "n_rows", "positive_rate", "weight_positive",
         "weight_negative",
@@ -375,12 +367,36 @@ def score_past_date(spark: SparkSession, root: str, run_date=params.DEFAULT_RUN_
     preceded it, beside what then happened."""
     feats = cut_lineage(RunFrames(spark, root, run_date).features())
     folds = small_copy(RN.past_date_folds(feats, score_date))
-    _, stats, fit = RN.fit_folds(feats, folds)
+    stats, fit = RN.fit_folds(feats, folds)
     return RN.scored_folds(feats, folds, stats, fit).select(
         "ticker", F.col("fold_date").alias("as_of_date"), "sector", "predicted_probability", "rank", "sector_rank", "picked",
         "target")
 
 
+def model_fold_diagnostics(spark: SparkSession, root: str, first=params.DEFAULT_BACKFILL_START,
+                           last=params.DEFAULT_BACKFILL_END, days_per_batch: int = 20) -> DataFrame:
+    """Size, class balance and fit quality of every walk-forward fit of the
+    weekday runs in a range, to spot folds near separation.
+
+    Bars are copied into each run of a batch, so its size bounds that copying.
+    """
+    days, out = RN.weekdays(first, last), None
+    if not days:
+        raise ValueError(f"no weekday from {first} to {last}")
+    for i in range(0, len(days), days_per_batch):
+        feats = cut_lineage(RunFrames(spark, root, *days[i : i + days_per_batch]).features())
+        found = RN.fold_diagnostics(feats, RN.backtest_folds(feats))
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+def tune_regularization(spark: SparkSession, root: str, run_date=params.DEFAULT_RUN_DATE,
+                        penalties=params.PENALTIES) -> DataFrame:
+    """Which penalty strength predicts unseen dates best, walk-forward."""
+    feats = cut_lineage(RunFrames(spark, root, run_date).features())
+    return RN.penalty_losses(feats, RN.backtest_folds(feats), penalties)
+
+
 UNIVERSE_CHANGES_SQL = oracles.UNIVERSE_CHANGES_SQL
 
 

@@ -25,10 +25,9 @@ def test_precision_and_hit_rate(spark):
            ("r", d2, "B3", True, None), ("r", d2, "B4", True, None), ("r", d2, "B5", False, 1.0)],
         "dt string, fold_date date, ticker string, picked boolean, target double",
     )
-    train = spark.createDataFrame([("r", d1, 1.0), ("r", d1, 0.0), ("r", d2, 0.0)],
-                                  "dt string, fold_date date, target double")
-    eligible = scored.select("dt", "fold_date").distinct()
-    got = {r["as_of_date"]: r for r in RN.backtest_metrics(scored, train, eligible).collect()}
+    evaluated = spark.createDataFrame([("r", d1, 0.5), ("r", d2, 0.0)], "dt string, fold_date date, positive_rate double")
+    got = {r["as_of_date"]: r for r in RN.backtest_metrics(scored, evaluated).collect()}
     assert got[d1]["precision_at_5"] is None and got[d1]["hit_rate"] is None
     assert got[d1]["num_tickers_scored"] == 5 and got[d1]["positive_rate"] == 0.5
     assert got[d2]["precision_at_5"] == 0.5 and got[d2]["hit_rate"] == 1.0 and got[d2]["num_tickers_scored"] == 6
+    assert got[d2]["positive_rate"] == 0.0

@@ -1,5 +1,7 @@
 """Model statistics and fit against an independent dense solve in numpy."""
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,9 +9,12 @@ from pyspark.sql import functions as F
 
 from pricelake import params
 from pricelake.operators import model as M
+from pricelake.operators import runs as RN
 
-KEYS = ["g"]
 FEATS = params.MODEL_FEATURES
+FIRST = dt.date(2026, 3, 2)
+DAYS = [FIRST + dt.timedelta(days=i) for i in range(10)]
+CUT, END = DAYS[6], DAYS[-1] + dt.timedelta(days=1)
 
 
 def make_rows(seed=7, n=400, groups=("a", "b")):
@@ -27,14 +32,15 @@ def make_rows(seed=7, n=400, groups=("a", "b")):
             df["price_vs_sma50"] = np.nan  # dropped feature in one group
             df["rsi_14d"] = 1.5  # constant feature
         df["target"] = y
-        df["g"] = g
+        df["dt"], df["date"] = g, [DAYS[i] for i in rng.integers(0, len(DAYS), n)]
+        df.loc[df["date"] < CUT, "rsi_14d"] += 2.0 if g == "a" else 0.0  # a median that moves between folds
         frames.append(df)
     return pd.concat(frames, ignore_index=True)
 
 
-def dense_solution(pdf):
+def dense_solution(pdf, penalty=1.0):
     out = {}
-    for g, d in pdf.groupby("g"):
+    for g, d in ((k, d[d["date"] < k[1]]) for k0, d in pdf.groupby("dt") for k in ((k0, CUT), (k0, END))):
         x = d[list(FEATS)].astype(float)
         kept = [c for c in FEATS if x[c].notna().any()]
         x = x[kept]
@@ -50,9 +56,9 @@ def dense_solution(pdf):
         for _ in range(100):
             p = 1 / (1 + np.exp(-a @ th))
             grad = a.T @ (w * (p - y))
-            grad[1:] += th[1:]
+            grad[1:] += penalty * th[1:]
             h = (a * (w * p * (1 - p))[:, None]).T @ a
-            h[1:, 1:] += np.eye(len(kept))
+            h[1:, 1:] += penalty * np.eye(len(kept))
             step = np.linalg.solve(h, grad)
             th -= step
             if abs(step).max() < 1e-13:
@@ -61,21 +67,30 @@ def dense_solution(pdf):
     return out
 
 
+def to_spark(spark, pdf):
+    rows = spark.createDataFrame(pdf.astype({c: float for c in FEATS}))
+    return rows.select("dt", "date", "target", *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in FEATS])
+
+
+def two_folds(spark, *runs):
+    return spark.createDataFrame([(r, d) for r in runs for d in (CUT, END)], "dt string, fold_date date")
+
+
 @pytest.fixture(scope="module")
 def fitted(spark):
     pdf = make_rows()
-    train = spark.createDataFrame(pdf.astype({c: float for c in FEATS}))
-    train = train.select("g", "target", *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in FEATS])
-    stats = M.training_statistics(train, KEYS)
-    fit = M.fit_logistic(train, stats, KEYS)
-    return pdf, train, stats, fit
+    rows = to_spark(spark, pdf)
+    stats = M.training_statistics(rows, two_folds(spark, "a", "b", "no rows"))
+    return pdf, rows, stats, M.fit_logistic(rows, stats)
 
 
 def test_statistics_match_pandas(fitted):
     pdf, _, stats, _ = fitted
     ref = dense_solution(pdf)
-    for r in stats.collect():
-        _, med, mu, sd = ref[r["g"]]
+    found = stats.collect()
+    assert len(found) == 4 * len(FEATS)
+    for r in found:
+        _, med, mu, sd = ref[r["dt"], r["fold_date"]]
         f = r["feature"]
         if f not in med.index:
             assert r["median"] is None and r["mean"] is None
@@ -85,38 +100,79 @@ def test_statistics_match_pandas(fitted):
         assert r["stddev"] == pytest.approx(0.0 if sd[f] == 1.0 and r["stddev"] == 0 else sd[f], abs=1e-9)
 
 
-def test_coefficients_match_dense_newton(spark, fitted):
-    pdf, train, _, fit = fitted
-    ref = dense_solution(pdf)
-    coefs = M.coefficients_frame(spark, fit, train.select("g").schema).collect()
+@pytest.mark.parametrize("penalty", [1.0, 100.0])
+def test_coefficients_match_dense_newton(spark, fitted, penalty):
+    pdf, rows, stats, fit = fitted
+    ref = dense_solution(pdf, penalty)
+    if penalty != 1.0:
+        fit = M.fit_logistic(rows, stats, penalty=penalty)
+    assert len(fit.folds) == 4 and all(f.converged and f.passes < 20 for f in fit.folds.values())
+    coefs = M.coefficients_frame(spark, fit).collect()
     for r in coefs:
-        assert r["coefficient"] == pytest.approx(ref[r["g"]][0][r["feature"]], abs=1e-8)
-    dropped = {r["feature"] for r in coefs if r["g"] == "b"}
+        assert r["coefficient"] == pytest.approx(ref[r["dt"], r["fold_date"]][0][r["feature"]], abs=1e-8)
+    dropped = {r["feature"] for r in coefs if r["dt"] == "b"}
     assert "price_vs_sma50" not in dropped and "intercept" in dropped
 
 
+def test_an_unconverged_fit_says_so(fitted):
+    _, rows, stats, _ = fitted
+    assert not any(f.converged for f in M.fit_logistic(rows, stats, max_iter=2).folds.values())
+
+
 def test_top_features_text(fitted):
     _, _, _, fit = fitted
-    th, kept = fit.params[("a",)]
-    text = M.top_features_text(th, kept, FEATS)
+    found = fit.folds["a", END]
+    text = M.top_features_text(found.theta, found.kept, FEATS)
     parts = text.split("; ")
     assert len(parts) == 3 and parts[0].startswith("vol_spike_ratio (+")
 
 
-def test_single_class_group_has_no_fit(spark):
-    pdf = make_rows(groups=("c",))
+def test_single_class_fold_has_no_fit(spark):
+    pdf = make_rows(groups=("c",)).fillna(0.0)
     pdf["target"] = 1.0
-    train = spark.createDataFrame(pdf.fillna(0.0))
-    stats = M.training_statistics(train, KEYS)
-    assert M.fit_logistic(train, stats, KEYS).params == {}
+    rows = to_spark(spark, pdf)
+    assert M.fit_logistic(rows, M.training_statistics(rows, two_folds(spark, "c"))).folds == {}
 
 
-def test_exact_median_with_even_counts_nulls_and_a_hot_group(spark):
+def test_exact_medians_with_even_counts_nulls_and_a_hot_run(spark):
     rng = np.random.default_rng(3)
-    rows = [("hot", float(v)) for v in rng.integers(0, 50, 20001)]
-    rows += [("even", 1.0), ("even", 2.0), ("even", 3.0), ("even", 4.0), ("even", None)]
-    rows += [("none", None)]
-    df = spark.createDataFrame(rows, "k string, value double")
-    got = {r["k"]: r["median"] for r in M.exact_median(df, ["k"]).collect()}
-    assert got["even"] == 2.5 and "none" not in got
-    assert got["hot"] == float(np.median([v for k, v in rows if k == "hot"]))
+    rows = [("hot", DAYS[i % 10], float(v), float(i // 2000)) for i, v in enumerate(rng.integers(0, 50, 20001))]
+    rows += [("even", DAYS[0], 1.0, 5.0), ("even", DAYS[1], 2.0, 6.0), ("even", DAYS[7], 3.0, None), ("even", DAYS[8], 4.0, None),
+             ("even", DAYS[0], None, None)]
+    df = spark.createDataFrame(rows, "dt string, date date, x double, y double")
+    sizes = M.in_folds(df, two_folds(spark, "hot", "even")).groupBy(*M.KEYS).agg(F.count("x").alias("x"), F.count("y").alias("y"))
+    sizes = sizes.unpivot(M.KEYS, ["x", "y"], "feature", "nonnull")
+    got = {(r["dt"], r["fold_date"], r["feature"]): r["median"] for r in M.fold_medians(df, sizes).collect()}
+    assert len(got) == 8
+    for (run, fold, feature), median in got.items():
+        values = [r[2 if feature == "x" else 3] for r in rows if r[0] == run and r[1] < fold]
+        assert median == float(np.median([v for v in values if v is not None])), (run, fold, feature)
+
+
+def test_penalties_are_compared_on_unseen_dates(spark):
+    pdf = make_rows(groups=("a",))
+    folds = spark.createDataFrame([("a", DAYS[6]), ("a", DAYS[7])], "dt string, fold_date date")
+    got = {r["penalty"]: r for r in RN.penalty_losses(to_spark(spark, pdf), folds, [1, 1000]).collect()}
+    for penalty, r in got.items():
+        losses = []
+        for day in DAYS[6:8]:
+            past = pdf[pdf["date"] < day].assign(date=DAYS[0])
+            theta, med, mu, sd = dense_solution(past, penalty)["a", END]
+            now = pdf[pdf["date"] == day]
+            z = ((now[list(FEATS)].astype(float).fillna(med) - mu) / sd).to_numpy()
+            odds = theta["intercept"] + z @ np.array([theta[f] for f in FEATS])
+            losses += list(np.logaddexp(0.0, np.where(now["target"] == 1, -odds, odds)))
+        assert (r["folds"], r["scored_rows"]) == (2, len(losses))
+        assert r["log_loss"] == pytest.approx(np.mean(losses), abs=1e-8)
+    assert [p for p, r in got.items() if r["best"]] == [min(got, key=lambda p: got[p]["log_loss"])]
+
+
+def test_diagnostics_cover_skipped_folds(spark):
+    rows = to_spark(spark, make_rows(groups=("2026-04-01",)))
+    folds = spark.createDataFrame([("2026-04-01", d) for d in (DAYS[0], DAYS[1], END)], "dt string, fold_date date")
+    found = {r["as_of_date"]: r for r in RN.fold_diagnostics(rows, folds, min_rows=100).collect()}
+    none, few, all_ = found[DAYS[0]], found[DAYS[1]], found[END]
+    assert (none["training_rows"], none["positives"], none["positive_rate"], none["fitted"]) == (0, 0, None, False)
+    assert 0 < few["training_rows"] < 100 and not few["fitted"] and few["passes"] is None and few["final_loss"] is None
+    assert all_["training_rows"] == 400 and all_["fitted"] and all_["converged"] and all_["final_loss"] > 0
+    assert all_["positives"] == round(400 * all_["positive_rate"])
