@@ -45,6 +45,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, encoder = TaskContext.get(), text_encoder(tokenizer)
         width = 2 if max(encoder.vocabulary - 1, end_id) < 1 << 16 else 4
+        kind, end = f"<u{width}", end_id.to_bytes(width, "little")
         path = os.path.join(folder, f"{task.partitionId():06d}-{task.taskAttemptId()}")
         count = total = 0
         with open(path + ".tokens", "wb") as tokens, open(path + ".offsets", "wb") as offsets, \
@@ -52,7 +53,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             for batch in batches:
                 lengths = []
                 for ids in encoder.encode(batch.column(1)):
-                    tokens.write(np.append(ids, end_id).astype(f"<u{width}").tobytes())
+                    tokens.write(ids.astype(kind).tobytes() + end)
                     lengths.append(len(ids) + 1)
                 ends = total + np.cumsum(lengths, dtype=np.uint64)
                 offsets.write((ends - np.array(lengths, np.uint64)).astype("<u8").tobytes())

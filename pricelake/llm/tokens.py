@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +17,21 @@ from pricelake.llm.words import Words, slices
 WORDS_KEPT = 1_000_000
 
 
+_NO_PIECE = "\0"
+
+
+class _Letters(dict):
+    """What a letter, by its code, becomes in a piece; ``_NO_PIECE`` if it isn't one piece."""
+
+    def __init__(self, split: Callable[[str], list[str]]):
+        self.split = split
+
+    def __missing__(self, code: int) -> str:
+        pieces = self.split(chr(code))
+        self[code] = pieces[0] if len(pieces) == 1 and pieces[0] else _NO_PIECE
+        return self[code]
+
+
 class TextEncoder:
     """Token ids of texts, equal to ``Tokenizer.encode(text, add_special_tokens=False)``.
 
@@ -33,7 +48,7 @@ class TextEncoder:
         self.words: dict[int, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
-        self.letters: dict[str, str] = {}
+        self.letters = _Letters(self._split)
         parts = ["It's", "a1,b!", "Éx", "ab.,"]
         alone = [self._whole(p).tolist() for p in parts]
         joined = self._whole(" \n".join(parts)).tolist()
@@ -60,24 +75,15 @@ class TextEncoder:
     def _pieces(self, text: str) -> bytes:
         return b"".join(map(self._piece, self._split(text)))
 
-    def _letter(self, letter: str) -> str:
-        split = self._split(letter)
-        return split[0] if len(split) == 1 else ""
-
     def _word(self, word: str) -> bytes:
         """Ids of a word as native unsigned 32-bit integers."""
         if self.plain:
             core = word.rstrip(".,!?")
             if core.isalpha() and (core.isascii() or unicodedata.is_normalized("NFC", core)):
                 # A run of letters is the piece that its letters make in turn.
-                letters = self.letters
-                try:
-                    found = [letters[c] for c in core]
-                except KeyError:
-                    letters.update((c, self._letter(c)) for c in core)
-                    found = [letters[c] for c in core]
-                if all(found):
-                    ids, tail = self._piece("".join(found)), word[len(core) :]
+                piece = core.translate(self.letters)
+                if _NO_PIECE not in piece:
+                    ids, tail = self._piece(piece), word[len(core) :]
                     if not tail:
                         return ids
                     if tail not in self.tails:
