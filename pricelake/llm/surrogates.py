@@ -6,11 +6,14 @@ case), chosen by a keyed hash of the entity.  Layout, script, and the endings
 of names, which carry gender, stay.  The same entity gets the same surrogate
 everywhere, however it is written; a check over the whole corpus gives a new
 surrogate where two entities would share one, or where a surrogate is itself
-an entity of the corpus.
+an entity of the corpus.  Where surrogates of that form run out, endings
+change too, and then surrogates grow longer than the entity.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,11 @@ ENTITIES = {
 _HEX = ["0123456789", "abcdef", "ABCDEF"]
 _KINDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "äöüéèêëáàâíìîóòôúùû",
           "ÄÖÜÉÈÊËÁÀÂÍÌÎÓÒÔÚÙÛ", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ"]
+# Letters of other scripts and with other accents become plain ones.
+_OTHERS = {r"\p{Lu}": "BCDFGHJKLMNPQRSTVWXYZ", r"[\p{L}\p{N}]": "bcdfghjklmnpqrstvwxyz"}
+# Draws that keep the endings of names, and draws that keep the length.
+_DRAWS_WITH_ENDING = 3
+_DRAWS_OF_LENGTH = 5
 _ANY = "(?:" + "|".join(ENTITIES.values()) + ")"
 # Texts without any of these hold no entity; the scan for them is cheap.
 _HINT = r"[0-9@=]|(?i:passw|secret|token|key)|\b(?:Mr|Mrs|Ms|Dr|Mme|Herr|Frau|Señor|Señora|Г-н|Г-жа)\b"
@@ -64,34 +72,50 @@ def _canonical(kind: Column, entity: Column) -> Column:
     )
 
 
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of ``value``, which is planned and computed once however often ``then`` uses it."""
+    return F.element_at(F.transform(F.array(value), then), 1)
+
+
 def _surrogate(kind: Column, entity: Column, canonical: Column, key: str, salt: Column) -> Column:
     """The surrogate of an entity as it is written, for the given salt."""
-    stream = F.sha2(F.concat_ws("\x1f", F.lit(key), salt.cast("string"), kind, canonical), 256)
     size = F.length(entity)
+    ending = F.when(salt < _DRAWS_WITH_ENDING, F.least(F.lit(2), size - 2)).otherwise(0)
+    more = salt - (_DRAWS_OF_LENGTH - 1)  # characters to add, if positive
+
+    def replaced(stream: Column, i: Column) -> Column:
+        letter, rest = F.substring(entity, i, F.lit(1)), F.substring(entity, i, size)
+        alike = lambda kinds: F.coalesce(
+            *[F.when(F.instr(F.lit(c), letter) > 0, F.lit(c)) for c in kinds],
+            *[F.when(letter.rlike(p), F.lit(c)) for p, c in _OTHERS.items()], letter)
+
+        def drawn(place: Column) -> Column:
+            stays = ((kind == "phone") & (place > 10)) | ((kind == "name") & (place <= ending)) | (
+                (kind == "email") & (F.length(F.regexp_replace(rest, "[^.@]", "")) == 0))
+            choice = F.when(stays, letter).when(kind == "hex", alike(_HEX)).otherwise(alike(_KINDS))
+            return _let(choice, lambda c: F.substring(c, F.pmod(F.xxhash64(stream, place), F.length(c)).cast("int") + 1, F.lit(1)))
 
-    def replaced(i: Column) -> Column:
-        letter = F.substring(entity, i, F.lit(1))
         # Places are counted from the end, over letters and digits only, so that layout has no say.
-        place = F.length(F.regexp_replace(F.substring(entity, i, size), r"[^\p{L}\p{N}]", ""))
-        drawn = F.xxhash64(stream, place)
-        pick = lambda kinds: F.coalesce(*[
-            F.when(F.instr(F.lit(c), letter) > 0, F.substring(F.lit(c), F.pmod(drawn, F.lit(len(c))).cast("int") + 1, F.lit(1)))
-            for c in kinds], letter)
-        stays = ((kind == "phone") & (place > 10)) | ((kind == "name") & (place <= 2)) | (
-            (kind == "email") & (F.length(F.regexp_replace(F.substring(entity, i, size), "[^.@]", "")) == 0))
-        return F.when(stays, letter).when(kind == "hex", pick(_HEX)).otherwise(pick(_KINDS))
+        return _let(F.length(F.regexp_replace(rest, r"[^\p{L}\p{N}]", "")), drawn)
+
+    def whole(stream: Column) -> Column:
+        octets = F.concat_ws(".", *[(F.pmod(F.xxhash64(stream, F.lit(i)), F.lit(254)) + 1).cast("string") for i in range(4)])
+        letters = F.left(F.translate(stream, "0123456789", "ghiklmnors"), more)
+        digits = F.left(F.translate(stream, "abcdef", "012345"), more)
+        return _let(F.array_join(F.transform(F.sequence(F.lit(1), size), lambda i: replaced(stream, i)), ""), lambda drawn: (
+            F.when(kind == "address", octets).when(kind == "card", _with_check_digit(drawn))
+            .when(kind == "email", F.concat(letters, drawn)).when(kind == "name", F.concat(drawn, letters))
+            .otherwise(F.concat(drawn, digits))))
 
-    drawn = F.array_join(F.transform(F.sequence(F.lit(1), size), replaced), "")
-    octets = F.concat_ws(".", *[(F.pmod(F.xxhash64(stream, F.lit(i)), F.lit(254)) + 1).cast("string") for i in range(4)])
-    return F.when(kind == "address", octets).when(kind == "card", _with_check_digit(drawn)).otherwise(drawn)
+    return _let(F.sha2(F.concat_ws("\x1f", F.lit(key), salt.cast("string"), kind, canonical), 256), whole)
 
 
 def _with_check_digit(card: Column) -> Column:
     """A card number whose last digit makes it valid (Luhn)."""
-    digits = F.regexp_replace(card, "[^0-9]", "")
     doubled = lambda d, i: F.when(i % 2 == 0, F.when(d * 2 > 9, d * 2 - 9).otherwise(d * 2)).otherwise(d)
-    total = F.aggregate(F.transform(F.sequence(F.lit(0), F.lit(14)), lambda i: doubled(
-        F.substring(digits, i + 1, F.lit(1)).cast("int"), i)), F.lit(0), lambda a, x: a + x)
+    total = _let(F.regexp_replace(card, "[^0-9]", ""), lambda digits: F.aggregate(
+        F.transform(F.sequence(F.lit(0), F.lit(14)), lambda i: doubled(F.substring(digits, i + 1, F.lit(1)).cast("int"), i)),
+        F.lit(0), lambda a, x: a + x))
     return F.concat(F.left(card, F.length(card) - 1), F.pmod(-total, F.lit(10)).cast("string"))
 
 
@@ -99,22 +123,25 @@ def surrogate_salts(entities: DataFrame, key: str) -> DataFrame:
     """(kind, canonical, salt) giving every entity a surrogate of its own.
 
     A round draws surrogates for the entities that have none yet and rejects
-    those that equal an entity of the corpus, a surrogate given before, or
-    that of a smaller entity in the same round.  Rejected ones draw again.
+    those that hold the entity itself or equal an entity of the corpus, a
+    surrogate given before, or that of a smaller entity in the same round.
+    Rejected ones draw again, from more and more forms, until none is left.
     """
     waiting = entities.select("kind", "canonical").distinct()
     known = cut_lineage(waiting.select("kind", F.col("canonical").alias("drawn")))
     waiting, given, salt = known.withColumnRenamed("drawn", "canonical"), None, 0
     while True:
-        drawn = _canonical(F.col("kind"), _surrogate(F.col("kind"), F.col("canonical"), F.col("canonical"), key, F.lit(salt)))
+        drawn = _let(_surrogate(F.col("kind"), F.col("canonical"), F.col("canonical"), key, F.lit(salt)),
+                     lambda s: _canonical(F.col("kind"), s))
+        drawn = _let(drawn, lambda d: F.when(~F.contains(d, F.col("canonical")), d))
         tried = waiting.select("kind", "canonical", drawn.alias("drawn"))
-        first = tried.join(known, ["kind", "drawn"], "left_anti").groupBy("kind", "drawn").agg(F.min("canonical").alias("canonical"))
+        first = tried.join(known, ["kind", "drawn"], "left_anti").where("drawn IS NOT NULL").groupBy("kind", "drawn").agg(F.min("canonical").alias("canonical"))
         accepted = cut_lineage(first.withColumn("salt", F.lit(salt)))
         given = accepted if given is None else given.unionByName(accepted)
         known = known.unionByName(accepted.select("kind", "drawn"))
         waiting = cut_lineage(waiting.join(accepted, ["kind", "canonical"], "left_anti"))
         salt += 1
-        if waiting.isEmpty() or salt > 64:  # entities without a letter or digit to change stay as they are
+        if waiting.isEmpty():
             return given.select("kind", "canonical", "salt")
 
 

@@ -42,3 +42,12 @@ def test_distinct_entities_stay_distinct(make_docs):
     found = {r["text"].split()[1] for r in replace_entities(docs, "k").collect()}
     assert len(found) == len(names)
     assert replace_entities(docs.where(F.lit(False)), "k").count() == 0
+
+
+def test_no_entity_is_left_when_short_forms_run_out(make_docs):
+    # Every name blocks a surrogate of the others; Greek letters have no kind of their own.
+    names = [a + "ee" for a in "BCDFGHJKLMNPQRSTVWXYZ"] + ["Li", "Wu", "Ng", "Νικολάου"]
+    docs = make_docs([(i, f"Dr {n} was here") for i, n in enumerate(names)])
+    found = [r["text"].split()[1] for r in replace_entities(docs, "k").collect()]
+    assert len(set(found)) == len(names) and not set(found) & set(names)
+    assert not any(n in f for n in names for f in found if len(n) > 3)
