@@ -20,17 +20,34 @@ from pyspark.sql import functions as F
 from pricelake.llm.decontamination import text_key
 from pricelake.session import cut_lineage
 
+_PASSWORD = r"(?<=[=:\s\"'])(?<=(?i:password|passwd|passwort|pwd)[\"']?\s{0,3}[=:]\s{0,3}[\"']?)(?!(?i:null|none|true|false)\b)"
+# Country codes, and a phone number's digits with what may stand between them.
+_COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_NEXT = r"(?:[ \u00A0()./-]{0,3}\d)"
+_PHONES = [
+    # International: North America, France and Spain have numbers of one length.
+    rf"(?<![\w+])(?:\+|00)(?:1{_NEXT}{{10}}|3[34](?: ?\(0\))?{_NEXT}{{9}}|[1-9]{_NEXT}{{7,14}})(?!\d)",
+    r"(?<![\w+])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    # National with a leading zero: in pairs, or an area code and one or two groups.
+    r"(?<![\w.,+-])0[1-9](?<gap>[ .-])\d{2}(?:\k<gap>\d{2}){3}(?![\w-]|[.,]\d)",
+    r"(?<![\w.,+-])\(?0[1-9]\d{1,3}\)?[ /-](?:\d{5,8}|\d{3,4}[ -]\d{3,4})(?![\w-]|[.,]\d)",
+    # Ungrouped.  Ten digits that begin with 1 are mostly times.
+    r"(?<![\w.,+$€£-])(?:1?[2-9]\d{9}|0[1-9]\d{8,9})(?![\w-]|[.,]\d)",
+]
+_CARD = r"(?:\d{4}(?<c>[ -]?)\d{4}\k<c>\d{4}\k<c>\d{4}|3[47]\d{2}(?<d>[ -]?)\d{6}\k<d>\d{5})"
 # Kinds of entities with their patterns, in order of precedence.  A name is
-# recognised by the title before it, which stays.
+# recognised by the title before it, which stays.  Whatever follows a password
+# key is one, other secrets have at least 12 characters.
 ENTITIES = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"(?<=(?i:password|passwd|secret|token|apikey|key)\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9+/_-]{12,}",
+    "password": _PASSWORD + r"(?:(?<=\")[^\"\n]{0,127}[\p{L}\p{N}](?=[^\"\n\p{L}\p{N}]{0,9}\")|[^\s\"',;&<>]{0,127}[\p{L}\p{N}])",
+    "secret": r"(?<=[=:\s\"'])(?<=(?i:secret|token|apikey|key)\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9+/_-]{12,}",
     "access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "card": r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d-])",
+    "card": rf"(?<![\d.-]){_CARD}(?![\d-])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": "|".join(_PHONES),
     "name": r"(?<=\b(?:Mr|Mrs|Ms|Dr|Mme|Herr|Frau|Señor|Señora|Г-н|Г-жа)\.? )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
 # Characters that stand in for each other.
@@ -44,19 +61,18 @@ _DRAWS_WITH_ENDING = 3
 _DRAWS_OF_LENGTH = 5
 _ANY = "(?:" + "|".join(ENTITIES.values()) + ")"
 # Texts without any of these hold no entity; the scan for them is cheap.
-_HINT = r"[0-9@=]|(?i:passw|secret|token|key)|\b(?:Mr|Mrs|Ms|Dr|Mme|Herr|Frau|Señor|Señora|Г-н|Г-жа)\b"
+_HINT = r"[0-9@=]|(?i:passw|pwd|secret|token|key)|\b(?:Mr|Mrs|Ms|Dr|Mme|Herr|Frau|Señor|Señora|Г-н|Г-жа)\b"
 
 
 def _kind(entity: Column) -> Column:
     """The kind of an extracted entity, from its shape alone."""
-    digits = F.length(F.regexp_replace(entity, "[^0-9]", ""))
     shape = lambda p: entity.rlike(f"^(?:{p})$")
     return (
-        F.when(entity.contains("@"), "email")
+        F.when(shape(ENTITIES["email"]), "email")
         .when(shape(r"\d{1,3}(?:\.\d{1,3}){3}"), "address")
-        .when(shape(r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}"), "card")
+        .when(shape(_CARD), "card")
         .when(shape(r"\d{3}-\d{2}-\d{4}"), "social")
-        .when(shape(r"[+(\d][\d ().-]+") & (digits >= 10), "phone")
+        .when(shape(ENTITIES["phone"]), "phone")
         .when(shape(r"[0-9a-f]+|[0-9A-F]+"), "hex")
         .when(shape(r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"), "name")
         .otherwise("secret")
@@ -66,8 +82,11 @@ def _kind(entity: Column) -> Column:
 def _canonical(kind: Column, entity: Column) -> Column:
     """What different spellings of an entity have in common."""
     digits = F.regexp_replace(entity, "[^0-9]", "")
+    dialled = F.regexp_replace(entity, "[^0-9+]", "")
+    # Phone numbers are the same with a country code, a leading zero or neither.
+    national = F.regexp_replace(dialled, rf"^(?:(?:\+|00){_COUNTRY}0?|1(?=\d{{10}}$)|0)(?=\d{{4}})", "")
     return (
-        F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind.isin("card", "social"), digits)
+        F.when(kind == "phone", national).when(kind.isin("card", "social"), digits)
         .when(kind == "email", F.lower(entity)).otherwise(entity)
     )
 
@@ -90,7 +109,7 @@ def _surrogate(kind: Column, entity: Column, canonical: Column, key: str, salt:
             *[F.when(letter.rlike(p), F.lit(c)) for p, c in _OTHERS.items()], letter)
 
         def drawn(place: Column) -> Column:
-            stays = ((kind == "phone") & (place > 10)) | ((kind == "name") & (place <= ending)) | (
+            stays = ((kind == "phone") & (place > F.length(canonical))) | ((kind == "name") & (place <= ending)) | (
                 (kind == "email") & (F.length(F.regexp_replace(rest, "[^.@]", "")) == 0))
             choice = F.when(stays, letter).when(kind == "hex", alike(_HEX)).otherwise(alike(_KINDS))
             return _let(choice, lambda c: F.substring(c, F.pmod(F.xxhash64(stream, place), F.length(c)).cast("int") + 1, F.lit(1)))
@@ -112,9 +131,9 @@ def _surrogate(kind: Column, entity: Column, canonical: Column, key: str, salt:
 
 def _with_check_digit(card: Column) -> Column:
     """A card number whose last digit makes it valid (Luhn)."""
-    doubled = lambda d, i: F.when(i % 2 == 0, F.when(d * 2 > 9, d * 2 - 9).otherwise(d * 2)).otherwise(d)
+    doubled = lambda d, i: F.when(i % 2 == 1, F.when(d * 2 > 9, d * 2 - 9).otherwise(d * 2)).otherwise(d)
     total = _let(F.regexp_replace(card, "[^0-9]", ""), lambda digits: F.aggregate(
-        F.transform(F.sequence(F.lit(0), F.lit(14)), lambda i: doubled(F.substring(digits, i + 1, F.lit(1)).cast("int"), i)),
+        F.transform(F.sequence(F.lit(1), F.length(digits) - 1), lambda i: doubled(F.substring(digits, -i - 1, F.lit(1)).cast("int"), i)),
         F.lit(0), lambda a, x: a + x))
     return F.concat(F.left(card, F.length(card) - 1), F.pmod(-total, F.lit(10)).cast("string"))
 
@@ -131,8 +150,7 @@ def surrogate_salts(entities: DataFrame, key: str) -> DataFrame:
     known = cut_lineage(waiting.select("kind", F.col("canonical").alias("drawn")))
     waiting, given, salt = known.withColumnRenamed("drawn", "canonical"), None, 0
     while True:
-        drawn = _let(_surrogate(F.col("kind"), F.col("canonical"), F.col("canonical"), key, F.lit(salt)),
-                     lambda s: _canonical(F.col("kind"), s))
+        drawn = _surrogate(F.col("kind"), F.col("canonical"), F.col("canonical"), key, F.lit(salt))
         drawn = _let(drawn, lambda d: F.when(~F.contains(d, F.col("canonical")), d))
         tried = waiting.select("kind", "canonical", drawn.alias("drawn"))
         first = tried.join(known, ["kind", "drawn"], "left_anti").where("drawn IS NOT NULL").groupBy("kind", "drawn").agg(F.min("canonical").alias("canonical"))

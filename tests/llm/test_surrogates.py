@@ -51,3 +51,20 @@ def test_no_entity_is_left_when_short_forms_run_out(make_docs):
     found = [r["text"].split()[1] for r in replace_entities(docs, "k").collect()]
     assert len(set(found)) == len(names) and not set(found) & set(names)
     assert not any(n in f for n in names for f in found if len(n) > 3)
+
+
+def test_formats_of_other_countries_and_short_passwords(make_docs):
+    # All numbers and passwords are made up for the test.
+    private = ["+49 171 2345678", "0171 2345678", "+33 6 12 34 56 78", "06 12 34 56 78", "+34 612 345 678", "+44 20 7946 0958",
+               "5551234567", "3782 822463 10005", "378282246310005", "hunter2", "p@ss1", "Sommer"]
+    keys = {"hunter2": "password=", "p@ss1": '"password": "', "Sommer": "Passwort: "}
+    clean = ["on 01-02-2024 10:30, 2024-01-02", "time 1700000000", "3 000 000 or 612 345 people", "+12.5 % of 0.5551234567",
+             "ISBN 978-3-16-148410-0", "the key: a word", "password=null", "356938035643809 pieces"]
+    docs = make_docs(list(enumerate([f'call {keys.get(p, "")}{p}" now' for p in private] + clean)))
+    got = {r["doc_id"]: r for r in replace_entities(docs, "k").collect()}
+    for i, p in enumerate(private):
+        assert got[i]["n_entities"] == 1 and p not in got[i]["text"], (p, got[i]["text"])
+    assert [got[len(private) + i]["text"] for i in range(len(clean))] == clean
+    digits = [re.sub(r"\D", "", got[i]["text"]) for i in range(9)]
+    assert digits[0][:2] == "49" and digits[0][2:] == digits[1][1:] and digits[2][2:] == digits[3][1:] and digits[7] == digits[8]
+    assert sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(digits[7][::-1])) % 10 == 0
