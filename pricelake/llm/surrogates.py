@@ -6,7 +6,9 @@ case), chosen by a keyed hash of the entity.  Layout, script, and the endings
 of names, which carry gender, stay.  The same entity gets the same surrogate
 everywhere, however it is written; a check over the whole corpus gives a new
 surrogate where two entities would share one, or where a surrogate is itself
-an entity of the corpus.  Where surrogates of that form run out, endings
+an entity of the corpus.  Every word of a name has one surrogate, so a person
+named with a title keeps one name where the same text repeats the whole name
+or a part of it without the title.  Where surrogates of that form run out, endings
 change too, and then surrogates grow longer than the entity.
 """
 
@@ -35,9 +37,8 @@ _PHONES = [
     r"(?<![\w.,+$€£-])(?:1?[2-9]\d{9}|0[1-9]\d{8,9})(?![\w-]|[.,]\d)",
 ]
 _CARD = r"(?:\d{4}(?<c>[ -]?)\d{4}\k<c>\d{4}\k<c>\d{4}|3[47]\d{2}(?<d>[ -]?)\d{6}\k<d>\d{5})"
-# Kinds of entities with their patterns, in order of precedence.  A name is
-# recognised by the title before it, which stays.  Whatever follows a password
-# key is one, other secrets have at least 12 characters.
+# Kinds of entities with their patterns, in order of precedence.  Whatever
+# follows a password key is one, other secrets have at least 12 characters.
 ENTITIES = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "password": _PASSWORD + r"(?:(?<=\")[^\"\n]{0,127}[\p{L}\p{N}](?=[^\"\n\p{L}\p{N}]{0,9}\")|[^\s\"',;&<>]{0,127}[\p{L}\p{N}])",
@@ -48,8 +49,12 @@ ENTITIES = {
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": "|".join(_PHONES),
-    "name": r"(?<=\b(?:Mr|Mrs|Ms|Dr|Mme|Herr|Frau|Señor|Señora|Г-н|Г-жа)\.? )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
+# A name is recognised by the title before it, which stays, as do initials and particles.
+_TITLE = r"(?<![\p{L}\p{N}])(?:Mr|Mrs|Ms|Dr|Mme|Herr|Frau|Señor|Señora|Г-н|Г-жа)\.?\s"
+_NAME_WORD = r"\p{Lu}(?:\p{L}+|['’]\p{Lu}\p{L}+)(?:['’-]\p{Lu}\p{L}+)*"
+_BETWEEN_NAMES = r"(?:\p{Lu}\. ?|(?:von|van|de|der|den|la|del|du|di|da|zu) )*"
+_NAME = rf"{_TITLE}{_BETWEEN_NAMES}({_NAME_WORD}(?: {_BETWEEN_NAMES}{_NAME_WORD}){{0,2}})"
 # Characters that stand in for each other.
 _HEX = ["0123456789", "abcdef", "ABCDEF"]
 _KINDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "äöüéèêëáàâíìîóòôúùû",
@@ -61,20 +66,19 @@ _DRAWS_WITH_ENDING = 3
 _DRAWS_OF_LENGTH = 5
 _ANY = "(?:" + "|".join(ENTITIES.values()) + ")"
 # Texts without any of these hold no entity; the scan for them is cheap.
-_HINT = r"[0-9@=]|(?i:passw|pwd|secret|token|key)|\b(?:Mr|Mrs|Ms|Dr|Mme|Herr|Frau|Señor|Señora|Г-н|Г-жа)\b"
+_HINT = r"[0-9@=]|(?i:passw|pwd|secret|token|key)"
 
 
-def _kind(entity: Column) -> Column:
-    """The kind of an extracted entity, from its shape alone."""
+def _kind(entity: Column, named: Column) -> Column:
+    """The kind of an extracted entity: a word of a name, or what its shape says."""
     shape = lambda p: entity.rlike(f"^(?:{p})$")
     return (
-        F.when(shape(ENTITIES["email"]), "email")
+        F.when(named, "name").when(shape(ENTITIES["email"]), "email")
         .when(shape(r"\d{1,3}(?:\.\d{1,3}){3}"), "address")
         .when(shape(_CARD), "card")
         .when(shape(r"\d{3}-\d{2}-\d{4}"), "social")
         .when(shape(ENTITIES["phone"]), "phone")
         .when(shape(r"[0-9a-f]+|[0-9A-F]+"), "hex")
-        .when(shape(r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"), "name")
         .otherwise("secret")
     )
 
@@ -163,6 +167,16 @@ def surrogate_salts(entities: DataFrame, key: str) -> DataFrame:
             return given.select("kind", "canonical", "salt")
 
 
+def _with_names(names: Column) -> Column:
+    """The pattern of all entities, and of the given words of names standing alone or in a row.
+
+    A genitive s may follow.  A word that begins an email address is left to it.
+    """
+    word = F.concat(F.lit("(?:"), F.array_join(names, "|"), F.lit(")"))
+    return F.when(F.size(names) == 0, F.lit(_ANY)).otherwise(F.concat(
+        F.lit(_ANY + r"|(?<![\p{L}\p{N}])"), word, F.lit(r"(?: (?![\w.%+-]{1,64}@)"), word, F.lit(r")*(?=s?(?![\p{L}\p{N}]))")))
+
+
 def replace_entities(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = "n_entities") -> DataFrame:
     """``docs`` with every detected entity of ``text_col`` replaced by its surrogate.
 
@@ -171,22 +185,32 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text", count_co
     empty ones stay as they are; all other columns are kept.
     """
     text = F.col(text_col)
-    found = F.when(text.rlike(_HINT), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)))
-    per_text = cut_lineage(docs.select(*text_key(text), F.explode(F.array_distinct(found)).alias("entity")).distinct())
-    kind = _kind(F.col("entity"))
-    entities = per_text.select("entity").distinct().withColumn("kind", kind)
+    none = F.array().cast("array<string>")
+    found = F.when(text.rlike(_HINT), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))).otherwise(none)
+    titled = F.when(text.rlike(_TITLE), F.regexp_extract_all(text, F.lit(_NAME), F.lit(1))).otherwise(none)
+    names = F.filter(F.flatten(F.transform(titled, lambda n: F.split(n, " "))), lambda w: w.rlike(f"^{_NAME_WORD}$"))
+    marked = lambda values, named: F.transform(F.array_distinct(values), lambda e: F.struct(e.alias("entity"), F.lit(named).alias("named")))
+    per_text = docs.select(*text_key(text), F.inline(F.concat(marked(found, False), marked(names, True))))
+    per_text = cut_lineage(per_text.groupBy("k1", "k2", "entity").agg(F.max("named").alias("named")))
+    entities = per_text.groupBy("entity").agg(F.max("named").alias("named")).select(
+        "entity", _kind(F.col("entity"), F.col("named")).alias("kind"))
     entities = cut_lineage(entities.withColumn("canonical", _canonical(F.col("kind"), F.col("entity"))))
     salts = surrogate_salts(entities, key)
     table = cut_lineage(entities.join(salts, ["kind", "canonical"]).select(
         "entity", _surrogate(F.col("kind"), F.col("entity"), F.col("canonical"), key, F.col("salt")).alias("surrogate")))
     by_text = per_text.join(table, "entity").groupBy(F.col("k1").alias("_t1"), F.col("k2").alias("_t2")).agg(
-        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_surrogates"))
+        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_surrogates"),
+        # Longer words come before those they begin with.
+        F.sort_array(F.collect_list(F.when(F.col("named"), F.col("entity"))), asc=False).alias("_names"))
 
     k1, k2 = text_key(text)
     joined = docs.withColumns({"_k1": k1, "_k2": k2}).join(
         by_text, (F.col("_k1") == F.col("_t1")) & (F.col("_k2") == F.col("_t2")), "left")
-    between = F.split(text, _ANY, -1)
-    instead = F.transform(found, lambda e: F.coalesce(F.element_at("_surrogates", e), e))
+    pattern = _with_names(F.col("_names"))
+    found, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
+    surrogate = lambda e: F.element_at("_surrogates", e)
+    instead = F.transform(found, lambda e: F.coalesce(
+        surrogate(e), F.array_join(F.transform(F.split(e, " "), lambda w: F.coalesce(surrogate(w), w)), " ")))
     rebuilt = F.array_join(F.flatten(F.zip_with(between, instead, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     out = {text_col: F.when(F.col("_surrogates").isNull(), text).otherwise(rebuilt)}
     if count_col:

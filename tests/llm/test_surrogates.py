@@ -68,3 +68,17 @@ def test_formats_of_other_countries_and_short_passwords(make_docs):
     digits = [re.sub(r"\D", "", got[i]["text"]) for i in range(9)]
     assert digits[0][:2] == "49" and digits[0][2:] == digits[1][1:] and digits[2][2:] == digits[3][1:] and digits[7] == digits[8]
     assert sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(digits[7][::-1])) % 10 == 0
+
+
+def test_a_person_keeps_one_name_without_the_title(make_docs):
+    docs = make_docs([
+        (1, "Mrs Anna Berg came. Anna Berg said so, Berg left in Berg's car; Anna Berg@mail.example.com. Bergen stays."),
+        (2, "Berg and Anna are no names here."), (3, "Dr. J. O'Hara-Lind met Herr von Berg; O'Hara-Lind paid. password=Lind"),
+    ])
+    got = {r["doc_id"]: r for r in replace_entities(docs, "k").collect()}
+    one = re.fullmatch(r"Mrs (\w+) (\w+) came\. (\w+) (\w+) said so, (\w+) left in (\w+)'s car; (\w+) (\w+)@\w+\.\w+\.com\. Bergen stays\.", got[1]["text"])
+    assert one[1] == one[3] == one[7] != "Anna" and one[2] == one[4] == one[5] == one[6] != "Berg" != one[8]
+    assert "example" not in got[1]["text"] and got[1]["n_entities"] == 6
+    assert got[2]["text"] == "Berg and Anna are no names here."
+    three = re.fullmatch(r"Dr\. J\. (\S+) met Herr von (\w+); (\S+) paid\. password=(\w+)", got[3]["text"])
+    assert three[1] == three[3] != "O'Hara-Lind" and three[2] == one[2] and three[4] != "Lind"
