@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, data_dir
+from comparison import assert_same, data_dir
 from pricelake import schemas
 from pricelake.operators import bars as B
 from pricelake.operators import deliveries as D

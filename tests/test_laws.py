@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparison import data_dir
 from pricelake.operators import bars as B
 from pricelake.sources.landed import Landed
 

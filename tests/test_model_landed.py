@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from conftest import data_dir, duck
+from comparison import data_dir, duck
 from pricelake import params
 from pricelake.plans import analysis, daily, oracles
 from test_model import END, DAYS, FEATS, dense_solution

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import data_dir
+from comparison import data_dir
 from pricelake import schemas
 from pricelake.operators import bars as B
 from pricelake.operators import indicators as I

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from conftest import data_dir
+from comparison import data_dir
 from pricelake.operators import bars as B
 from pricelake.operators import indicators as I
 from pricelake.operators import profiles as P

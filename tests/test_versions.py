@@ -4,7 +4,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import assert_same, data_dir
+from comparison import assert_same, data_dir
 from pyspark.sql import functions as F
 
 from pricelake.functions.columns import clean_symbol
