@@ -14,7 +14,7 @@ def test_statistics_of_single_and_joint_texts_agree():
     joint = statistics(pa.array(texts))
     assert np.allclose(joint, np.concatenate([statistics(pa.array([t], pa.string())) for t in texts]))
     row = dict(zip(STATISTICS, joint[0]))
-    assert np.isclose(row["log_words"], np.log(6)) and row["distinct_words"] == 1 and np.isclose(row["lines"], 1 / 22)
+    assert np.isclose(row["log_words"], np.log(6)) and row["distinct_words"] == 1 and np.isclose(row["lines"], 1 / 21)
     assert not joint[1].any() and not joint[2].any()
 
 
