@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import (ball_tree, conversations, decontamination, language_model, packing, quality, resharding, simhash,
-                           surrogates, token_files)
+from pricelake.llm import (ball_tree, conversations, decontamination, filter_audit, importance, language_model, learned_partitions,
+                           packing, quality, resharding, simhash, surrogates, token_files)
 
 SHARDS = 16
 END_ID = 1
@@ -97,3 +97,52 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document; a fifth of them is held out."""
     scored = language_model.score_texts(_table(spark, root, "documents"), fold(5) != 1)
     return scored.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents weighed by their likeness to the benchmark; the best tenth is drawn."""
+    return importance.importance_sample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors found for every fiftieth vector."""
+    return learned_partitions.nearest_by_cosine(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+# What filter_overlap returns, by joining each text to the smallest id that holds it.
+FILTER_OVERLAP_SQL = r"""
+WITH d AS (
+  SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS t,
+    regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+m AS (
+  SELECT part, coalesce(quality = 1, false) AS good, coalesce(toxic = 1, false) AS toxic,
+    (CASE WHEN len(words) < 100 THEN 'A' ELSE '' END) ||
+    (CASE WHEN 100 * len(list_distinct(words)) < 80 * len(words) THEN 'B' ELSE '' END) ||
+    (CASE WHEN 100 * (length(t) - length(regexp_replace(t, '[A-Z]', '', 'g'))) > 10 * length(t) THEN 'C' ELSE '' END) ||
+    (CASE WHEN regexp_matches(t, '[#$%&*|]') THEN 'D' ELSE '' END) ||
+    (CASE WHEN d.doc_id > min(d.doc_id) OVER (PARTITION BY t) THEN 'E' ELSE '' END) AS fails
+  FROM d LEFT JOIN labels l ON l.doc_id = d.doc_id),
+c AS (SELECT part, fails, count(*) AS n, count(*) FILTER (good) AS g, count(*) FILTER (toxic) AS x FROM m GROUP BY ALL),
+f AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS f),
+o AS (
+  SELECT a.f || b.f || c.f || d.f || e.f AS o FROM f a, f b, f c, f d, f e
+  WHERE len(list_distinct([a.f, b.f, c.f, d.f, e.f])) = 5),
+s AS (SELECT o, unnest(range(1, 6)) AS step FROM o),
+r AS (
+  SELECT *, substr(o, step, 1) AS own, contains(fails, substr(o, step, 1)) AS hit,
+    regexp_matches(fails || ' ', '[' || left(o, step - 1) || '!]') AS gone FROM s, c)
+SELECT part, o AS filter_order, step::int AS step,
+  sum(CASE WHEN NOT hit AND NOT gone THEN n ELSE 0 END)::bigint AS kept,
+  sum(CASE WHEN hit AND NOT gone THEN n ELSE 0 END)::bigint AS removed,
+  sum(CASE WHEN hit AND gone THEN n ELSE 0 END)::bigint AS redundant,
+  sum(CASE WHEN fails = own THEN n ELSE 0 END)::bigint AS unique_fails,
+  sum(CASE WHEN hit AND NOT gone THEN g ELSE 0 END)::bigint AS good_lost,
+  sum(CASE WHEN hit AND NOT gone THEN x ELSE 0 END)::bigint AS toxic_lost,
+  (sum(sum(CASE WHEN hit AND NOT gone THEN n ELSE 0 END)) OVER (PARTITION BY part, own))::bigint AS shapley
+FROM r GROUP BY part, o, step, own
+"""
+
+
+def filter_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove, together and alone, in every order, per language."""
+    return filter_audit.filter_interactions(_table(spark, root, "documents"), _table(spark, root, "labels"))
