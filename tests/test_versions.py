@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from comparison import assert_same, data_dir
@@ -12,8 +13,11 @@ from pricelake.operators import bars as B
 from pricelake.operators import indicators as I
 from pricelake.sources import catalog as C
 from pricelake.sources.landed import Landed
+from pricelake.sources import lake as L
+from pricelake.sources import versions as V
 from pricelake.sources.versions import read_current, write_version
 from pricelake.streaming import jobs as SJ
+from pricelake.streaming import merge as SM
 from pyspark.sql import types as T
 
 SCHEMA = T.StructType([T.StructField("x", T.LongType()), T.StructField("dt", T.StringType())])
@@ -34,15 +38,18 @@ def test_writes_replace_only_their_partitions(spark, tmp_path):
     assert stored(read_current(spark, path, SCHEMA, "dt", ["2026-01-01"])) == []
     assert stored(before) == [(1, "2026-01-01"), (2, "2026-01-02")]  # earlier readers keep their files
     write_version(make([(4, "2026-01-02")]), path, "dt", ["2026-01-02"])
-    newest = max(v for v in os.listdir(path))
-    os.rename(f"{path}/{newest}/_SUCCESS", f"{path}/{newest}/_stopped")  # as if the write had stopped
+    newest = max(os.listdir(f"{path}/_manifests"))
+    os.rename(f"{path}/_manifests/{newest}", f"{path}/_stopped")  # as if the write had stopped before it was published
+    with open(f"{path}/_newest", "w") as f:
+        f.write(str(int(newest) - 1))
+    os.remove(f"{path}/._newest.crc")
     assert stored(read_current(spark, path, SCHEMA, "dt")) == [(3, "2026-01-02")]
 
 
 def test_only_a_missing_table_reads_as_empty(spark, tmp_path):
     path = str(tmp_path / "t")
     write_version(spark.createDataFrame([(1, "a")], SCHEMA), path, "dt", ["a"])
-    (folder,) = os.listdir(path)
+    (folder,) = [f for f in os.listdir(path) if f.startswith("version=")]
     (part,) = [f for f in os.listdir(f"{path}/{folder}/dt=a") if f.endswith(".parquet")]
     with open(f"{path}/{folder}/dt=a/{part}", "wb") as f:
         f.write(b"damaged for the test")
@@ -84,3 +91,83 @@ def test_a_table_registered_elsewhere_is_left_alone(spark, tmp_path):
 def test_symbols_lose_all_white_space_around_them(spark):
     df = spark.createDataFrame([("aaa\t",), (" AAA \n",), ("a b",)], "s string")
     assert [r[0] for r in df.select(clean_symbol("s")).collect()] == ["AAA", "AAA", "A B"]
+
+
+def test_retired_versions_leave_the_storage_but_not_their_readers(spark, tmp_path):
+    path = str(tmp_path / "t")
+    for i in range(6):
+        write_version(spark.createDataFrame([(i, "a")] + [(i, "b")] * (i == 0), SCHEMA), path, "dt", ["a"] + ["b"] * (i == 0))
+    folders = lambda: [f for f in os.listdir(path) if f.startswith("version=")]
+    with V.reading(spark, path):
+        held = read_current(spark, path, SCHEMA, "dt")
+        for i in range(6, 9):
+            write_version(spark.createDataFrame([(i, "a")], SCHEMA), path, "dt", ["a"])
+        assert V.retire_versions(spark, path, 2, grace_seconds=0) == 0 and len(folders()) == 9
+        assert stored(held) == [(0, "b"), (5, "a")]
+    assert V.retire_versions(spark, path, 2) == 0  # the grace period
+    assert V.retire_versions(spark, path, 2, grace_seconds=0) == 7 and len(folders()) == 3
+    assert V.retire_versions(spark, path, 2, grace_seconds=0) == 0 and V.retired_folders(spark, path) == []
+    rows = V.read_versions(spark, path, SCHEMA)
+    assert stored(rows) == [(0, "b", 1, True), (7, "a", 8, False), (8, "a", 9, True)]
+    with pytest.raises(ValueError):
+        V.retire_versions(spark, path, 0)
+
+
+def test_only_what_this_process_wrote_is_removed(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    for i in range(3):
+        write_version(spark.createDataFrame([(i, "a")], SCHEMA), path, "dt", ["a"])
+    monkeypatch.setattr(V, "_MADE", set())  # as a later process sees the table
+    assert V.retire_versions(spark, path, 1, grace_seconds=0) == 0
+    assert len(V.retired_folders(spark, path)) == 2 and all(os.path.isdir(f) for f in V.retired_folders(spark, path))
+    assert stored(read_current(spark, path, SCHEMA, "dt")) == [(2, "a")]
+
+
+def test_storage_and_listings_stay_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(V, "_MANIFESTS_KEPT", 5)
+    path = str(tmp_path / "t")
+    for i in range(25):
+        SM.merge_into(spark.createDataFrame([(i, "a", i % 2)], "x long, dt string, k int").select("k", "x", "dt"), path, ["k"], "dt", "max", ["x"],
+                      grace_seconds=0)
+    names = os.listdir(path)
+    assert sum(n.startswith("version=") for n in names) == 2 and len(os.listdir(f"{path}/_manifests")) <= 12  # with checksums
+    assert not [n for n in os.listdir(f"{path}/_drafts") if not n.startswith(".")]
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("x", T.LongType()), T.StructField("dt", T.StringType())])
+    assert stored(read_current(spark, path, schema, "dt")) == [(0, 24, "a"), (1, 23, "a")]
+
+
+def test_writers_that_overlap_lose_nothing(spark, tmp_path):
+    path = str(tmp_path / "t")
+    write = lambda i: write_version(spark.createDataFrame([(i, f"d{i}")], SCHEMA), path, "dt", [f"d{i}"])
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(write, range(24)))
+    assert stored(read_current(spark, path, SCHEMA, "dt")) == sorted((i, f"d{i}") for i in range(24))
+
+
+def test_registering_copies_no_unchanged_day(spark, tmp_path):
+    lake, days = str(tmp_path), lambda rows: spark.createDataFrame(rows, SCHEMA)
+    read = lambda: stored(spark.table("days_for_test.t"))
+    rows = [(1, "a"), (1, "a"), (2, "b")]
+    for _ in range(2):
+        C.register_tables(spark, lake, {"t": days(rows)}, "days_for_test")
+        assert read() == rows and len([f for f in os.listdir(f"{lake}/catalog/t") if f.startswith("version=")]) == 1
+    assert L.write_changed(days([(1, "a"), (3, "c")]), lake, "catalog/t") == ["a", "b", "c"]
+    C.register_tables(spark, lake, {"t": days([(1, "a"), (3, "c")])}, "days_for_test")
+    assert read() == [(1, "a"), (3, "c")]
+
+
+def test_csv_files_keep_every_value(spark, tmp_path):
+    schema = T.StructType([T.StructField("dt", T.StringType()), T.StructField("s", T.StringType()), T.StructField("d", T.DoubleType())])
+    texts = [None, "", "a,b", 'q"u"o', "l1\nl2", "l1\r\nl2", "b\\", '\\"x', " pad ", "é", "NULL", '""', "x"]
+    rows = [("a", s, d) for s, d in zip(texts, [1 / 3, None, float("nan"), -0.0, 1e300] * 3)]
+    lake, same = str(tmp_path), lambda df, expected: sorted(map(str, map(tuple, df.collect()))) == sorted(map(str, expected))
+    for _ in range(2):
+        L.export_csv(spark.createDataFrame(rows + [("b", "x", 1.0)], schema), lake, "t")
+        assert same(L.read_csv(spark, lake, "t", schema), rows + [("b", "x", 1.0)])
+    (name,) = [f for f in os.listdir(f"{lake}/gold_csv/t/dt=b") if f.endswith(".csv")]
+    with open(f"{lake}/gold_csv/t/dt=b/{name}", encoding="utf-8") as f:
+        assert f.read() == "s,d\nx,1.0\n"
+    L.export_csv(spark.createDataFrame([("c", "y", 2.0)], schema), lake, "t", ["b", "c"])  # b has become empty
+    assert same(L.read_csv(spark, lake, "t", schema), rows + [("c", "y", 2.0)]) and not os.path.exists(f"{lake}/gold_csv/t/dt=b")
+    L.export_csv(spark.createDataFrame([("c", "y", 2.0)], schema), lake, "t")
+    assert same(L.read_csv(spark, lake, "t", schema), [("c", "y", 2.0)])
