@@ -2,9 +2,9 @@
 
 Every frame carries ``dt``, the run day as yyyy-MM-dd text (the snapshot
 partition).  A single run is the one-element case; a backfill computes a
-batch of run days in the same jobs: a bar is copied once into each run whose
-lookback window holds it, windows are partitioned by (dt, ticker), and the
-model is fitted for every (run, fold) group in the same Newton passes.
+batch of run days in the same jobs: bars are reduced and indicators computed
+once for all runs whose lookback windows hold them, and the model is fitted
+for every (run, fold) group in the same Newton passes.
 Each run sees only bars dated before its own day, so the result for a run
 day does not depend on which other days are computed with it.
 """
@@ -50,25 +50,24 @@ def weekdays(first, last) -> list[_dt.date]:
 # --- bronze prices --------------------------------------------------------------
 
 
-def run_prices(
-    quotes: DataFrame,
-    watchlist_entries: DataFrame,
-    run_dates: list,
-    lookback_days: int = params.LOOKBACK_DAYS,
-) -> DataFrame:
-    """Per run day d: clean bars of watchlist symbols with d - lookback <= date < d.
+def watched_bars(quotes: DataFrame, watchlist_entries: DataFrame, run_dates: list,
+                 lookback_days: int = params.LOOKBACK_DAYS) -> DataFrame:
+    """Clean bars of watchlist symbols in the union of the runs' lookback windows.
 
-    Every delivery counts, whenever it landed.  The raw scan is limited to
-    the union of the runs' windows (pushed to Parquet as a ts range); the
-    symbol filter is a semi-join against the distinct watchlist symbols.
+    Every delivery counts, whenever it landed.  The window is pushed to the raw
+    scan as a ts range; the symbol filter is a semi-join.
     """
     days = sorted({as_date(d) for d in run_dates})
     lo = days[0] - _dt.timedelta(days=lookback_days)
     hi = days[-1]
     ts = F.col("ts")
     scoped = quotes.where((ts >= F.lit(_dt.datetime.combine(lo, _dt.time()))) & (ts < F.lit(_dt.datetime.combine(hi, _dt.time()))))
-    bars = B.latest_bars(scoped).join(watchlist_symbols(watchlist_entries), "ticker", "left_semi")
-    run_list = F.array(*[F.lit(d) for d in days])
+    return B.latest_bars(scoped).join(watchlist_symbols(watchlist_entries), "ticker", "left_semi").select(*BAR_COLUMNS)
+
+
+def prices_of_runs(bars: DataFrame, run_dates: list, lookback_days: int = params.LOOKBACK_DAYS) -> DataFrame:
+    """Each run day d's share of ``bars``: those with d - lookback <= date < d."""
+    run_list = F.array(*[F.lit(d) for d in sorted({as_date(d) for d in run_dates})])
     date = F.col("date")
     mine = F.filter(run_list, lambda r: (date < r) & (date >= F.date_sub(r, lookback_days)))
     return bars.select(*BAR_COLUMNS, F.explode(mine).alias("_run")).select(
@@ -76,6 +75,12 @@ def run_prices(
     )
 
 
+def run_prices(quotes: DataFrame, watchlist_entries: DataFrame, run_dates: list,
+               lookback_days: int = params.LOOKBACK_DAYS) -> DataFrame:
+    """Per run day: the clean bars of watchlist symbols in its lookback window."""
+    return prices_of_runs(watched_bars(quotes, watchlist_entries, run_dates, lookback_days), run_dates, lookback_days)
+
+
 # --- bronze tickers ----------------------------------------------------------------
 
 
@@ -178,6 +183,42 @@ def run_features(
     )
 
 
+def shared_run_features(bars: DataFrame, universe: DataFrame, run_dates: list, lookback_days: int = params.LOOKBACK_DAYS,
+                        min_rows: int = params.MIN_HISTORY_ROWS) -> DataFrame:
+    """``run_features`` of several runs over the same ``bars``, computed once for all of them.
+
+    A run sees no bar before its lookback window, so its first rows lack some
+    indicators; every other indicator looks back on rows that the run has, and
+    is equal in all runs.  What a run lacks follows from a row's place in it:
+    the numbers of a symbol's bars before the window's start and end.  Only
+    finished rows are copied into the runs that keep them.
+    """
+    days = sorted({as_date(d) for d in run_dates})
+    filled = {r[0] for r in universe.select("dt").distinct().collect()}
+    meta = universe.select("dt", "ticker", "name", "sector", "industry", F.lit(True).alias("_in_universe"))
+    if all(d.isoformat() in filled for d in days):
+        bars = bars.join(universe.select("ticker").distinct(), "ticker", "left_semi")
+    feats = I.engineer_features(bars)
+    history, place = Window.partitionBy("ticker"), F.row_number().over(I.symbol_window())
+    earlier = lambda day: F.count_if(F.col("date") < F.lit(day)).over(history)
+    bounds = {}
+    for i, day in enumerate(days):
+        bounds |= {f"_lo{i}": earlier(day - _dt.timedelta(days=lookback_days)), f"_hi{i}": earlier(day)}
+    placed = feats.select("*", place.alias("_n"), *[c.alias(name) for name, c in bounds.items()])
+    runs = F.array(*[F.struct(F.lit(d.isoformat()).alias("dt"), F.lit(d.isoformat() in filled).alias("_filtered"),
+                              (F.col("_n") - F.col(f"_lo{i}")).alias("_place"), (F.col(f"_hi{i}") - F.col("_n")).alias("_after"))
+                     for i, d in enumerate(days)])
+    # The warm-up ends with the first full long window.
+    kept = F.filter(runs, lambda r: (r["_place"] >= params.WINDOW_LONG) & (r["_after"] >= 0) & (r["_place"] + r["_after"] >= min_rows))
+    rows = I.drop_warmup_rows(placed).select(*BAR_COLUMNS, *FEATURE_COLUMNS, F.inline(kept))
+    # Rows that an indicator looks back on, where a run's rows after the warm-up may lack some.
+    needs = {"volatility_20d": params.WINDOW_LONG + 1, "sma_50d": params.WINDOW_EXTRA_LONG, "price_vs_sma50": params.WINDOW_EXTRA_LONG}
+    rows = rows.withColumns({c: F.when(F.col("_place") >= n, F.col(c)) for c, n in needs.items()} | {
+        "target": F.when(F.col("_after") > 0, F.col("target"))})
+    return rows.join(meta, ["dt", "ticker"], "left").where(F.col("_in_universe") | ~F.col("_filtered")).select(
+        "dt", *BAR_COLUMNS, *FEATURE_COLUMNS, "name", "sector", "industry")
+
+
 # --- folds ---------------------------------------------------------------------------
 
 
