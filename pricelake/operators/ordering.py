@@ -25,11 +25,14 @@ def grouped_row_number(
     name: str = "rn",
     num_ranges: int | None = None,
     running: dict[str, str] | None = None,
+    within: dict[str, list[str]] | None = None,
 ) -> DataFrame:
     """Add ``name`` = row_number() over (partition by ``partition`` order by ``order``).
 
     ``running`` maps new column names to bigint columns; each new column holds
     the sum of that column over the rows before this one in its group.
+    ``within`` maps new column names to columns that split the groups further;
+    each new column numbers the rows that agree in these, from the same layout.
     """
     running = running or {}
     if num_ranges is None:
@@ -38,14 +41,23 @@ def grouped_row_number(
         df.repartitionByRange(num_ranges, *[F.col(c) for c in partition], *order)
         .withColumn("_range", F.spark_partition_id())
     )
+    numbered = layout
+    for i, (new, keys) in enumerate({name: partition, **{n: [*partition, *cols] for n, cols in (within or {}).items()}}.items()):
+        numbered = _numbered(numbered, layout, keys, order, new, {} if i else running)
+    return numbered.select(*df.columns, name, *running, *(within or {}))
+
+
+def _numbered(rows: DataFrame, layout: DataFrame, partition: list[str], order: list[Column], name: str,
+              running: dict[str, str]) -> DataFrame:
+    """``rows`` of the written ``layout`` with their numbers and running totals within ``partition``."""
     in_range = Window.partitionBy("_range", *partition).orderBy(*order)
-    local = layout.withColumn("_local", F.row_number().over(in_range))
+    local = rows.withColumn("_local", F.row_number().over(in_range))
     for new, col in running.items():
         before = F.sum(col).over(in_range.rowsBetween(Window.unboundedPreceding, -1))
         local = local.withColumn(new, F.coalesce(before, F.lit(0)).cast("bigint"))
 
-    # One row per (range, group): at most groups + ranges rows, as the ranges
-    # follow the group order.
+    # One row per (range, group): at most groups + ranges rows for groups that
+    # follow the ranges' order, and their parts for groups split further.
     keys = [f"_key{i}" for i in range(len(partition))]
     totals = {"_rows": F.count("*")} | {f"_sum_{new}": F.sum(col) for new, col in running.items()}
     sizes = layout.groupBy(F.col("_range").alias("_in"), *[F.col(c).alias(k) for c, k in zip(partition, keys)]).agg(
@@ -62,7 +74,7 @@ def grouped_row_number(
         local.join(offsets, same)
         .withColumn(name, (F.col("_rows") + F.col("_local")).cast("bigint"))
         .withColumns({new: (F.col(new) + F.col(f"_sum_{new}")).cast("bigint") for new in running})
-        .select(*df.columns, name, *running)
+        .drop("_local", "_in", *keys, *totals)
     )
 
 

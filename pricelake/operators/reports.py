@@ -41,14 +41,22 @@ def prediction_history(score_log: DataFrame) -> DataFrame:
 
 
 def newest_per_key(df: DataFrame, keys: list[str], order: str = "dt") -> DataFrame:
-    """The row with the greatest ``order`` per key; exact repeats collapse.
+    """The row with the greatest ``order``, a day as text, per key; exact repeats collapse.
 
-    A keyed aggregation of the max of a struct led by ``order``, so repeats
-    and reruns shrink map-side before the shuffle.
+    One number per row, its day followed by a hash that settles ties, is
+    reduced per key by hashing; only rows that hold their key's greatest number
+    are kept.  Whole rows are neither sorted nor aggregated.
     """
-    others = [c for c in df.columns if c not in keys and c != order]
-    won = df.groupBy(*keys).agg(F.max(F.struct(order, *others)).alias("_w"))
-    return won.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in (order, *others)]).select(*df.columns)
+    hash_bits = 46  # with 17 bits for the day: until the year 2328
+    others = sorted(c for c in df.columns if c not in keys)
+    day = F.coalesce(F.unix_date(F.col(order).try_cast("date")), F.lit(0)).cast("long")
+    stamp = F.shiftleft(day, hash_bits).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*others), 64 - hash_bits))
+    stamped = df.withColumn("_stamp", stamp)
+    newest = stamped.groupBy(*[F.col(c).alias(f"_{c}") for c in keys]).agg(F.max("_stamp").alias("_newest"))
+    same = F.col("_stamp") == F.col("_newest")
+    for c in keys:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return stamped.join(newest.hint("shuffle_hash"), same, "left_semi").select(*df.columns).distinct()
 
 
 def dedupe_predictions(score_log: DataFrame) -> DataFrame:
