@@ -19,6 +19,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.llm.shared import without
 from pricelake.session import cut_lineage
 
 WINDOW_WORDS = 13
@@ -130,7 +131,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
             met, (F.col("k1") == F.col("m1")) & (F.col("k2") == F.col("m2")) & (F.col("one").isNull() | (F.col("id") == F.col("one"))))
         found = _places(again.select("k1", "k2", "kept", words(F.col("text")).alias("words")), n, "kept", "k1", "k2")
         theirs = places.select("item", F.col("gram").alias("g"), F.col("body").alias("b"), F.col("before").alias("l"),
-                               F.col("after").alias("r"))
+                               F.col("after").alias("r")).distinct()  # repeated passages of an item count once
         run = found.join(theirs, (F.col("gram") == F.col("g")) & (F.col("body") == F.col("b"))).select(
             "k1", "k2", "item", "place", _shared(F.col("before"), F.col("l")).alias("left"),
             (F.size("body") + _shared(F.col("after"), F.col("r"))).alias("right"))
@@ -147,6 +148,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     new = F.greatest(F.col("hi") - F.greatest("lo", "covered"), F.lit(0))
     n_hit = spans.groupBy("k1", "k2").agg(F.sum(new).cast("long").alias("n_hit"))
     found = hits.groupBy("k1", "k2").agg(F.sort_array(F.collect_set("item")).alias("item_ids")).join(n_hit, ["k1", "k2"])
+    found = cut_lineage(found)  # so that a text with very many copies can be split in the join
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return marked.select("id", "k1", "k2", "n_words").join(found, ["k1", "k2"], "left").select(
         F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"),
@@ -158,4 +160,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                       **options) -> DataFrame:
     """``docs`` without contaminated documents; all else stays as it is."""
     bad = benchmark_overlap(docs, benchmark, id_col, text_col, **options).where("contaminated")
-    return docs.join(bad.select(F.col(id_col).alias("_bad")).distinct(), F.col(id_col) == F.col("_bad"), "left_anti")
+    return without(docs, id_col, bad.select(id_col))

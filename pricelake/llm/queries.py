@@ -8,6 +8,7 @@ datasets, and covers its whole table.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from pricelake.llm import (ball_tree, conversations, decontamination, filter_aud
 
 SHARDS = 16
 END_ID = 1
-# Surrogates depend on this secret; runs that share it agree on them.
+# Surrogates depend on this secret; runs that share it agree on them.  Without
+# it, every process draws its own.
 SURROGATE_KEY_CONF = "spark.pricelake.surrogate.key"
+_OWN_KEY = secrets.token_hex(32)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -31,7 +34,7 @@ def tokenizer_path() -> str:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get(SURROGATE_KEY_CONF, "pricelake")
+    return spark.conf.get(SURROGATE_KEY_CONF, None) or _OWN_KEY
 
 
 def fold(parts: int, id_col: str = "doc_id") -> Column:

@@ -1,11 +1,12 @@
-"""Plain files that tasks write and map in the folder all executors share."""
+"""What several text operators share: files that tasks write and map, and joins that leave a user's columns alone."""
 
 from __future__ import annotations
 
 import os
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelake.session import scratch_folder
 
@@ -23,3 +24,20 @@ def mounted_folder(spark: SparkSession, kind: str) -> str:
     path = unquote(parsed.path)
     os.makedirs(path, exist_ok=True)
     return path
+
+
+def free_names(rows: DataFrame, count: int) -> list[str]:
+    """Column names that ``rows`` does not have, in any case."""
+    taken, names = {c.lower() for c in rows.columns}, []
+    i = 0
+    while len(names) < count:
+        if f"_own{i}" not in taken:
+            names.append(f"_own{i}")
+        i += 1
+    return names
+
+
+def without(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
+    """``rows`` whose id is not in the only column of ``ids``; rows without an id stay."""
+    (name,) = free_names(rows, 1)
+    return rows.join(ids.toDF(name).distinct(), F.col(id_col) == F.col(name), "left_anti")

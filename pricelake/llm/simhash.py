@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.components import connected_components
+from pricelake.llm.shared import without
 from pricelake.session import cut_lineage, release, write_scratch
 
 SHINGLE_WORDS = 3
@@ -215,4 +216,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     All columns and rows of kept ids stay as they are; rows without an id are kept.
     """
     extra = simhash_groups(docs, id_col, text_col, **options).where(F.col(id_col) != F.col("component_id"))
-    return docs.join(extra.select(F.col(id_col).alias("_copy")), docs[id_col] == F.col("_copy"), "left_anti")
+    return without(docs, id_col, extra.select(id_col))

@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import functions as F
 
+from pricelake.llm.decontamination import drop_contaminated
+from pricelake.llm.simhash import drop_near_duplicates
 from pricelake.llm.surrogates import replace_entities
 
 TEXTS = {
@@ -73,12 +75,49 @@ def test_formats_of_other_countries_and_short_passwords(make_docs):
 def test_a_person_keeps_one_name_without_the_title(make_docs):
     docs = make_docs([
         (1, "Mrs Anna Berg came. Anna Berg said so, Berg left in Berg's car; Anna Berg@mail.example.com. Bergen stays."),
-        (2, "Berg and Anna are no names here."), (3, "Dr. J. O'Hara-Lind met Herr von Berg; O'Hara-Lind paid. password=Lind"),
+        (2, "Berg and Bergen are no names here."), (3, "Dr. J. O'Hara-Lind met Herr von Berg; O'Hara-Lind paid. password=Lind"),
     ])
     got = {r["doc_id"]: r for r in replace_entities(docs, "k").collect()}
     one = re.fullmatch(r"Mrs (\w+) (\w+) came\. (\w+) (\w+) said so, (\w+) left in (\w+)'s car; (\w+) (\w+)@\w+\.\w+\.com\. Bergen stays\.", got[1]["text"])
     assert one[1] == one[3] == one[7] != "Anna" and one[2] == one[4] == one[5] == one[6] != "Berg" != one[8]
     assert "example" not in got[1]["text"] and got[1]["n_entities"] == 6
-    assert got[2]["text"] == "Berg and Anna are no names here."
+    assert got[2]["text"] == "Berg and Bergen are no names here."
     three = re.fullmatch(r"Dr\. J\. (\S+) met Herr von (\w+); (\S+) paid\. password=(\w+)", got[3]["text"])
     assert three[1] == three[3] != "O'Hara-Lind" and three[2] == one[2] and three[4] != "Lind"
+
+
+def test_names_streets_and_birth_dates_without_titles(make_docs):
+    # The people and addresses are made up for the test.
+    text = "Mr John Berg came; later John Smith phoned, Anna lives at 12 High Street, born 3 May 1980."
+    others = ["Geboren am 13.05.1980 in der Lindenstraße 5", "née le 1980-05-13, 5 rue Victor Hugo", "calle de Alcalá 14"]
+    clean = ["On 3 May 1980 we sold 12 High chairs", "Paulus and Johnson", "card 4330768677250264"]
+    got = {r["doc_id"]: r["text"] for r in replace_entities(make_docs(list(enumerate([text, *others, *clean]))), "k").collect()}
+    one = re.fullmatch(r"Mr (\w+) (\w+) came; later (\w+) (\w+) phoned, (\w+) lives at (\d\d) (\w+) Street, born (\d) May 19(\d\d)\.", got[0])
+    assert one[1] == one[3] and not {"John", "Berg", "Smith", "Anna", "12", "High", "80"} & set(one.groups())
+    assert re.fullmatch(r"Geboren am 1\d\.05\.19\d\d in der [A-Z]\w+straße 5", got[1]) and "1980" not in got[1] and "Linden" not in got[1]
+    assert re.fullmatch(r"née le 19\d\d-05-1\d, 5 rue [A-Z]\w+ [A-Z]\w+", got[2]) and "1980" not in got[2] and "Hugo" not in got[2]
+    assert re.fullmatch(r"calle de [A-Z]\w+ 14", got[3]) and "Alcal" not in got[3]
+    assert [got[i] for i in (4, 5, 6)] == clean
+
+
+def test_entities_of_any_length_are_replaced_whole(make_docs):
+    # All made up for the test; each once overran the pattern matcher or a length limit.
+    long = 100_000
+    texts = {
+        1: "to a@" + "b." * long + "com now", 2: "to " + "x" * 70 + "@mail.example.com now", 3: "password=" + "Ab1" * 70 + "! now",
+        4: 'password: "' + "q w" * long + '" now', 5: "Dr " + "A. " * long + "Berg now", 6: "Dr Berg" + "-Lind" * long + " now",
+        7: "Mr Berg " * 2 + "Berg " * long + "now",
+    }
+    got = {r["doc_id"]: r["text"] for r in replace_entities(make_docs(list(texts.items())), "k").collect()}
+    for i, t in texts.items():
+        assert len(got[i]) == len(t) and got[i].endswith(" now"), i
+    assert not re.search("b[.]b[.]b[.]b", got[1]) and "xxxx" not in got[2] and "Ab1Ab1" not in got[3] and "q wq w" not in got[4]
+    assert "Berg" not in got[5] + got[7] and not re.match("Dr Berg|.*Lind-Lind", got[6])
+
+
+def test_columns_of_the_user_stay(spark):
+    docs = spark.createDataFrame([(1, "call 555-123-4567", "mine", 5)], "doc_id long, text string, _own0 string, _K1 int")
+    row = replace_entities(docs, "k", count_col=None).first()
+    assert row.asDict().keys() == {"doc_id", "text", "_own0", "_K1"} and (row["_own0"], row["_K1"]) == ("mine", 5)
+    assert drop_contaminated(docs.withColumnRenamed("_K1", "_bad"), docs.selectExpr("'a' item_id", "text")).collect() == []
+    assert drop_near_duplicates(docs.union(docs.selectExpr("2L", "text", "_own0", "_K1"))).count() == 1
