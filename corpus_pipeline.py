@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import decontamination, packing, quality, queries, simhash, surrogates
-from pricelake.session import write_scratch
+from pricelake.llm.shared import without
+from pricelake.session import release, write_scratch
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rejected = quality.score_quality(docs, labels, F.lit(True)).where("predicted = 0").select(F.col("doc_id").alias("_bad"))
-    return docs.join(rejected.distinct(), F.col("doc_id") == F.col("_bad"), "left_anti")
+    rejected = quality.score_quality(docs, labels, F.lit(True)).where("predicted = 0")
+    return without(docs, "doc_id", rejected.select("doc_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +55,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each result is written and read again."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for _, stage in STAGES:
-        docs, _ = write_scratch(stage(spark, docs, sf_dir))
+        docs, folder = write_scratch(stage(spark, docs, sf_dir))
+        if before:
+            release(before)
+        before = folder
     return docs
