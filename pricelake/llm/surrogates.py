@@ -42,14 +42,14 @@ _PHONES = [
 ]
 _CARD = r"(?:\d{4}(?<c>[ -]?)\d{4}\k<c>\d{4}\k<c>\d{4}|3[47]\d{2}(?<d>[ -]?)\d{6}\k<d>\d{5})"
 # A date after a word for birth.
-_BORN = r"(?<=\b(?i:born|birth|geboren|née|né|nacido|nacida)(?i: on| am| le| el){0,1}[: ]{1,2})"
+_BORN = r"(?=\d)(?<=\b(?i:born|birth|geboren|née|né|nacido|nacida)(?i: on| am| le| el){0,1}[: ]{1,2})"
 _DATE = r"\d{1,2}[./-]\d{1,2}[./-](?:\d{4}|\d{2})|\d{4}-\d{2}-\d{2}|\d{1,2}(?:st|nd|rd|th|\.)? \p{L}{3,12} \d{4}"
 # House number and name of a street; what says that it is one stays.
 _STREETS = [
     r"(?<![\p{L}\p{N}.,-])\d{1,5}[a-z]?(?: \p{Lu}[\p{L}'’-]{1,40}){1,3}(?= (?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Court|Square)\b)",
     r"(?<![\p{L}\p{N}])\p{Lu}\p{L}{2,40}(?=(?:straße|strasse|gasse|allee|platz|weg) \d{1,4}\b)",
-    r"(?<=\d,? (?:rue|avenue|boulevard|place) (?:de |du |des |de la ){0,1})\p{Lu}[\p{L}'’-]{1,40}(?: \p{Lu}[\p{L}'’-]{1,40}){0,2}",
-    r"(?<=\b(?i:calle|avenida|plaza|paseo) (?:de |del |de la ){0,1})\p{Lu}[\p{L}'’-]{1,40}(?: \p{Lu}[\p{L}'’-]{1,40}){0,2}(?=,? \d{1,4}\b)",
+    r"(?=\p{Lu})(?<=\d,? (?:rue|avenue|boulevard|place) (?:de |du |des |de la ){0,1})\p{Lu}[\p{L}'’-]{1,40}(?: \p{Lu}[\p{L}'’-]{1,40}){0,2}",
+    r"(?=\p{Lu})(?<=\b(?i:calle|avenida|plaza|paseo) (?:de |del |de la ){0,1})\p{Lu}[\p{L}'’-]{1,40}(?: \p{Lu}[\p{L}'’-]{1,40}){0,2}(?=,? \d{1,4}\b)",
 ]
 # Kinds of entities with their patterns, in order of precedence.  Whatever
 # follows a password key is one, other secrets have at least 12 characters.
@@ -82,7 +82,7 @@ GIVEN_NAMES = """
     Nicolas Nicole Olga Oliver Pablo Patricia Paul Pedro Peter Petra Philippe Pierre Rafael Richard Robert Rosa Sabine Sandra
     Sarah Sebastian Sergei Sofia Sophie Stefan Stephen Steven Susan Susanne Thomas Ursula Werner William Wolfgang Yves
 """.split()
-_GIVEN = rf"(?<![\p{{L}}\p{{N}}])((?:{'|'.join(GIVEN_NAMES)})(?![\p{{L}}\p{{N}}])(?: {_BETWEEN_NAMES}{_NAME_WORD})?)"
+_GIVEN = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])((?:{'|'.join(GIVEN_NAMES)})(?![\p{{L}}\p{{N}}])(?: {_BETWEEN_NAMES}{_NAME_WORD})?)"
 # Characters that stand in for each other.
 _HEX = ["0123456789", "abcdef", "ABCDEF"]
 _KINDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "äöüéèêëáàâíìîóòôúùû",
@@ -261,7 +261,7 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text", count_co
         F.sort_array(F.collect_list(F.when(F.col("named"), F.col("entity"))), asc=False).alias(named)))
 
     joined = docs.withColumns(dict(zip((k1, k2), text_key(text)))).join(
-        by_text, (F.col(k1) == F.col(t1)) & (F.col(k2) == F.col(t2)), "left")
+        by_text.hint("merge"), (F.col(k1) == F.col(t1)) & (F.col(k2) == F.col(t2)), "left")
     pattern = _with_names(F.col(named))
     found, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
     surrogate = lambda e: F.element_at(surrogates, e)
