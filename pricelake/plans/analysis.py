@@ -301,7 +301,7 @@ def realized_pick_precision(spark: SparkSession, root: str) -> DataFrame:
     picks = (
         R.dedupe_predictions(landed.score_log())
         .where(F.col("picked"))
-        .select("as_of_date", F.upper(F.trim("ticker")).alias("ticker"))
+        .select("as_of_date", clean_symbol("ticker").alias("ticker"))
     )
     labels = _outcomes(landed.quotes(), picks.select("ticker").distinct()).withColumnRenamed("date", "as_of_date")
     joined = picks.join(labels, ["ticker", "as_of_date"], "left")
