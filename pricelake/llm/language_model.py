@@ -1,10 +1,15 @@
-"""Interpolated modified Kneser-Ney bigram model for perplexity.
-
-Tokens are 64-bit word hashes.  Spark counts token pairs in buckets of their
-joint hash, so a frequent word is spread over all buckets; counts travel as
-packed arrays.  Each bucket becomes a file of sorted pair hashes with counts,
-and a second, smaller pass does the same for single words.  Workers map these
-files and look tokens up by binary search.
+"""Interpolated modified Kneser-Ney n-gram model for perplexity.
+
+Tokens are 64-bit word hashes, and an n-gram is known by a hash of them.  Spark
+counts the longest n-grams in buckets of that hash, so a frequent word is
+spread over all buckets; counts travel as packed arrays.  Each bucket becomes a
+file of sorted hashes with counts, and passes on what its n-grams say of the
+n-grams one word shorter: how many words stand before them, and how often and
+by how many words they are followed.  Every length is stored in this way down
+to single words.  Workers map the files and look n-grams up by binary search.
+
+A bucket's files have a fixed name and depend on the counts alone.  A task that
+runs again replaces them by equal ones, and the driver needs no list of them.
 """
 
 from __future__ import annotations
@@ -23,125 +28,118 @@ from pyspark.sql import functions as F
 from pricelake.llm.shared import mounted_folder
 from pricelake.llm.words import Words, mix, slices
 
+ORDER = 2
 END = np.uint64(0x454E44)  # ends every text; no word hashes to it but by chance
 START = np.uint64(0x535441525400)  # stands before the first token, and is never predicted
-PAIRS_PER_BUCKET = 2_000_000
-_PAIRS_AT_ONCE = 4_000_000
-# Per word: its count, the distinct words before it, its count as a context,
-# and how many words follow it once, twice, three, four and more times.
-_WORD_COLUMNS = 8
-
-
-def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(previous, token) of every token, and the number of tokens per text."""
+TOKENS_PER_BUCKET = 2_000_000
+_TOKENS_AT_ONCE = 4_000_000
+# Per n-gram: how often it occurs; its count in the model (the distinct words
+# before it); as a context, the sum of the counts of what follows it, and how
+# many words follow it with a count of one, two and more.
+_COLUMNS = 6
+# Per length: occurrences, n-grams that occur, the sum of their counts, and how
+# many have a count of one, two, three, four and more.
+_SUMS = 8
+_ROWS = "bucket int, words binary, values binary, sums array<long>"
+_ARROW_ROWS = pa.schema([("bucket", pa.int32()), ("words", pa.binary()), ("values", pa.binary()), ("sums", pa.list_(pa.int64()))])
+
+
+def text_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram ending at every token, as ``order`` rows of words, and the number of tokens per text."""
     words = Words(texts, lower=True)
-    ends = np.cumsum(words.counts)
-    return np.insert(words.hashes, ends - words.counts, START), np.insert(words.hashes, ends, END), words.counts + 1
+    token, lengths = np.insert(words.hashes, np.cumsum(words.counts), END), words.counts + 1
+    place = np.arange(len(token)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return np.stack([np.where(place < back, START, np.roll(token, back)) for back in range(order - 1, -1, -1)]), lengths
 
 
-def pair_hash(previous: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mix(mix(previous) + token)
+def gram_hash(words: np.ndarray) -> np.ndarray:
+    out = words[0]
+    for word in words[1:]:
+        out = mix(mix(out) + word)
+    return out
 
 
 def _bucket(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
 
 
-def _grouped(keys: list[np.ndarray], values: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Sum ``values`` over equal keys; sorted by the first key."""
-    if not len(values):
-        return keys, values
-    order = np.lexsort(keys[::-1])
-    keys = [k[order] for k in keys]
-    first = np.flatnonzero(np.r_[True, np.logical_or.reduce([k[1:] != k[:-1] for k in keys])])
-    return [k[first] for k in keys], np.add.reduceat(values[order], first, axis=0)
-
-
-def _count_pairs(bits: int):
-    def packed(previous: np.ndarray, token: np.ndarray) -> Iterator[pa.RecordBatch]:
-        (previous, token), counts = _grouped([previous, token], np.ones(len(token), np.uint32))
-        bucket = _bucket(pair_hash(previous, token), bits)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.searchsorted(bucket[order], np.arange((1 << bits) + 1))
-        for b in np.flatnonzero(np.diff(cuts)):
-            at = order[cuts[b] : cuts[b + 1]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([b], pa.int32()), *[pa.array([x[at].tobytes()], pa.binary()) for x in (previous, token, counts.astype(np.uint32))]],
-                ["bucket", "previous", "token", "counts"])
+def _merged(words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, words and summed values of the distinct n-grams, ascending by hash."""
+    hashes = gram_hash(words)
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+    kind = np.uint32 if values.sum(dtype=np.uint64) < 1 << 32 else np.uint64
+    return hashes[first], words[:, order[first]], np.stack([np.add.reduceat(v[order], first, dtype=kind) for v in values])
+
+
+def _packed(words: np.ndarray, values: np.ndarray, bits: int, sums: list[int] | None = None) -> Iterator[pa.RecordBatch]:
+    """One row per bucket with its n-grams; the first row also carries ``sums``."""
+    hashes, words, values = _merged(words, values)
+    cuts = np.searchsorted(_bucket(hashes, bits), np.arange((1 << bits) + 1))
+    for b in np.flatnonzero(np.diff(cuts)):
+        at = cuts[b] + np.lexsort(words[::-1, cuts[b] : cuts[b + 1]])  # equal words together compress well
+        mine = values[:, at]
+        row = [b], [words[:, at].tobytes()], [mine.astype(np.min_scalar_type(mine.max())).tobytes()], [sums]
+        yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(row, _ARROW_ROWS)], schema=_ARROW_ROWS)
+        sums = None
+
 
+def _count(order: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            return _packed(np.concatenate(held, axis=1), np.ones((1, size), np.uint8), bits)
+
         for batch in batches:
             for part in slices(batch.column(0)):
-                held.append(token_pairs(part)[:2])
-                size += len(held[-1][0])
-                if size >= _PAIRS_AT_ONCE:
-                    yield from packed(*map(np.concatenate, zip(*held)))
+                held.append(text_grams(part, order)[0])
+                size += held[-1].shape[1]
+                if size >= _TOKENS_AT_ONCE:
+                    yield from counted()
                     held, size = [], 0
-        if held:
-            yield from packed(*map(np.concatenate, zip(*held)))
+        if size:
+            yield from counted()
 
     return run
 
 
-def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+def _save(path: str, values: np.ndarray) -> None:
+    draft = f"{path}-{TaskContext.get().taskAttemptId()}"
+    values.tofile(draft)
+    os.replace(draft, path)
 
 
-def _store_pairs(folder: str, bits: int, word_bits: int):
-    """Merge a bucket's pairs, write its file, and pass on what they say of words."""
+def _store(folder: str, length: int, order: int, bits: int):
+    """Merge a bucket's n-grams, write its files, and pass on what they say of shorter ones."""
+    columns = 1 if length == order else _COLUMNS
 
     def run(table: pa.Table) -> pa.Table:
-        (previous, token), counts = _grouped(
-            [_joined(table, "previous", np.uint64), _joined(table, "token", np.uint64)],
-            _joined(table, "counts", np.uint32).astype(np.int64))
-        bucket = table.column("bucket")[0].as_py()
-        hashes = pair_hash(previous, token)
-        order = np.argsort(hashes)
-        path = os.path.join(folder, f"pairs-{bucket}-{TaskContext.get().taskAttemptId()}")
-        hashes[order].tofile(path + ".hashes")
-        sorted_counts = counts[order]
-        np.minimum(sorted_counts, 255).astype(np.uint8).tofile(path + ".counts")
-        many = np.flatnonzero(sorted_counts >= 255)  # counts that do not fit a byte
-        np.stack([many, sorted_counts[many]]).tofile(path + ".many")
-
-        one = np.ones_like(counts)
-        as_token = np.zeros((len(token), _WORD_COLUMNS), np.int64)
-        as_token[:, 0], as_token[:, 1] = counts, one
-        as_context = np.zeros_like(as_token)
-        as_context[:, 2] = counts
-        as_context[np.arange(len(counts)), 2 + np.minimum(counts, 5)] = 1
-        (words,), values = _grouped([np.concatenate([token, previous])], np.concatenate([as_token, as_context]))
-        place = _bucket(words, word_bits)
-        cuts = np.searchsorted(place, np.arange((1 << word_bits) + 1))
-        rows = [(b, cuts[b], cuts[b + 1]) for b in np.flatnonzero(np.diff(cuts))]
-        return pa.table({
-            "bucket": pa.array([b for b, _, _ in rows], pa.int32()),
-            "pairs": pa.array([bucket] * len(rows), pa.int32()), "path": pa.array([path] * len(rows), pa.string()),
-            "words": pa.array([words[a:z].tobytes() for _, a, z in rows], pa.binary()),
-            "values": pa.array([values[a:z].tobytes() for _, a, z in rows], pa.binary())})
-
-    return run
-
-
-_FOUND = "bucket int, path string, pairs array<struct<bucket: int, path: string>>, sums array<long>"
-
-
-def _store_words(folder: str):
-    def run(table: pa.Table) -> pa.Table:
-        (words,), values = _grouped([_joined(table, "words", np.uint64)],
-                                    _joined(table, "values", np.int64).reshape(-1, _WORD_COLUMNS))
-        bucket = table.column("bucket")[0].as_py()
-        path = os.path.join(folder, f"words-{bucket}-{TaskContext.get().taskAttemptId()}")
-        words.tofile(path + ".hashes")
-        values.astype(np.uint32 if values.max() < 1 << 32 else np.uint64).tofile(path + ".values")
-        before = values[:, 1]
-        sums = [values[:, 0].sum(), (values[:, 0] > 0).sum(), before.sum(), *[(before == i).sum() for i in range(1, 5)],
-                (before > 4).sum(), *values[:, 3:].sum(axis=0)]
-        pairs = [{"bucket": b, "path": p} for b, p in sorted({*zip(*(table.column(c).to_pylist() for c in ("pairs", "path")))})]
-        return pa.Table.from_pylist([{"bucket": bucket, "path": path, "pairs": pairs, "sums": [int(s) for s in sums]}], pa.schema([
-            ("bucket", pa.int32()), ("path", pa.string()),
-            ("pairs", pa.list_(pa.struct([("bucket", pa.int32()), ("path", pa.string())]))), ("sums", pa.list_(pa.int64()))]))
+        words = [np.frombuffer(b, np.uint64).reshape(length, -1) for b in table.column("words").to_pylist()]
+        values = [np.frombuffer(b, f"u{len(b) // (columns * w.shape[1])}").reshape(columns, -1)
+                  for b, w in zip(table.column("values").to_pylist(), words)]
+        hashes, words, values = _merged(np.concatenate(words, axis=1), np.concatenate(values, axis=1))
+        path = os.path.join(folder, f"{length}-{table.column('bucket')[0].as_py()}")
+        _save(path + ".hashes", hashes)
+        _save(path + ".values", np.minimum(values, 255).astype(np.uint8).T)
+        many = np.flatnonzero((values >= 255).any(axis=0))  # values that do not fit a byte
+        _save(path + ".many", np.concatenate([many[None], values[:, many]]).astype(np.int64))
+
+        occurs, count = values[0], values[min(1, columns - 1)]
+        sums = np.zeros((order, _SUMS), np.int64)
+        for longer in filter(None, table.column("sums").to_pylist()):
+            sums += np.reshape(longer, sums.shape)
+        sums[length - 1] = [occurs.sum(), (occurs > 0).sum(), count.sum(), *[(count == i).sum() for i in range(1, 5)], (count > 4).sum()]
+        sums = sums.ravel().tolist()
+        if length == 1:
+            return pa.Table.from_pylist([{"sums": sums}], _ARROW_ROWS)
+        told = np.flatnonzero(count)
+        words, occurs, count = words[:, told], occurs[told], count[told]
+        shorter = np.zeros((_COLUMNS, 2 * len(told)), np.min_scalar_type(max(occurs.max(), count.max())))
+        shorter[:2, : len(told)] = occurs, np.ones_like(count)
+        shorter[2:, len(told) :] = count, count == 1, count == 2, count > 2
+        return pa.Table.from_batches(_packed(np.concatenate([words[1:], words[:-1]], axis=1), shorter, bits, sums), _ARROW_ROWS)
 
     return run
 
@@ -158,103 +156,104 @@ def discounts(found: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=4096)
 def _mapped(path: str, kind: str) -> np.ndarray:
-    return np.memmap(path, kind, "r") if os.path.getsize(path) else np.empty(0, kind)
-
-
-def _find(keys: np.ndarray, files: dict[int, str], bits: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """(file, places in ``keys``, places in the file) of the sorted keys that are stored."""
-    bucket = _bucket(keys, bits)
-    for b in np.unique(bucket):
-        if path := files.get(int(b)):
-            stored = _mapped(path + ".hashes", "u8")
-            mine = np.arange(*np.searchsorted(bucket, [b, b + 1]))
-            at = np.minimum(np.searchsorted(stored, keys[mine]), len(stored) - 1)
-            hit = stored[at] == keys[mine]
-            yield path, mine[hit], at[hit]
+    return np.memmap(path, kind, "r") if os.path.exists(path) and os.path.getsize(path) else np.empty(0, kind)
 
 
 @dataclass
 class LanguageModel:
-    """File names and totals of a trained model; the counts stay in the files."""
+    """Folder and totals of a trained model; the counts stay in the files."""
 
+    folder: str
+    order: int
     bits: int
-    word_bits: int
-    pairs: dict[int, str]
-    words: dict[int, str]
-    tokens: int
-    types: int
-    pair_types: int
-    before: np.ndarray
-    after: np.ndarray
-
-    def word_values(self, hashes: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(hashes), _WORD_COLUMNS), np.int64)
-        for path, mine, at in _find(hashes, self.words, self.word_bits):
-            rows = len(_mapped(path + ".hashes", "u8")) * _WORD_COLUMNS
-            kind = f"u{os.path.getsize(path + '.values') // rows}"
-            out[mine] = _mapped(path + ".values", kind).reshape(-1, _WORD_COLUMNS)[at]
-        return out
-
-    def pair_counts(self, hashes: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(hashes), np.int64)
-        for path, mine, at in _find(hashes, self.pairs, self.bits):
-            counts = _mapped(path + ".counts", "u1")[at].astype(np.int64)
-            places, values = _mapped(path + ".many", "i8").reshape(2, -1)
-            many = np.flatnonzero(counts == 255)
-            counts[many] = values[np.searchsorted(places, at[many])]
-            out[mine] = counts
-        return out
+    sums: np.ndarray  # a row per length, from 1
+
+    @property
+    def tokens(self) -> int:
+        return int(self.sums[0, 0])
+
+    def values(self, length: int, hashes: np.ndarray) -> np.ndarray:
+        """What is stored of each n-gram of ``length`` words, a column each; zeros if it is new."""
+        columns = 1 if length == self.order else _COLUMNS
+        distinct, which = np.unique(hashes, return_inverse=True)
+        out = np.zeros((len(distinct), columns), np.int64)
+        bucket = _bucket(distinct, self.bits)
+        for b in np.unique(bucket):
+            path = os.path.join(self.folder, f"{length}-{b}")
+            stored = _mapped(path + ".hashes", "u8")
+            if not len(stored):
+                continue
+            start, end = np.searchsorted(bucket, [b, b + 1])
+            at = np.minimum(np.searchsorted(stored, distinct[start:end]), len(stored) - 1)
+            hit = np.flatnonzero(stored[at] == distinct[start:end])
+            found = _mapped(path + ".values", "u1").reshape(-1, columns)[at[hit]].astype(np.int64)
+            many = _mapped(path + ".many", "i8").reshape(columns + 1, -1)
+            large = np.flatnonzero((found == 255).any(axis=1))
+            found[large] = many[1:, np.searchsorted(many[0], at[hit][large])].T
+            out[start + hit] = found
+        return out[which].T
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         """Per text: tokens, known tokens, base score and score (log10)."""
-        previous, token, lengths = token_pairs(texts)
-        starts = np.cumsum(lengths) - lengths
-        distinct, which = np.unique(np.concatenate([token, previous]), return_inverse=True)
-        values = self.word_values(distinct)
-        of_token, of_context = values[which[: len(token)]], values[which[len(token) :]]
-        count, before = of_token[:, 0], of_token[:, 1]
-        base = np.log10((count + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
-
-        off, total = discounts(self.before), max(self.pair_types, 1)
-        spare = (off[1] * self.before[0] + off[2] * self.before[1] + off[3] * self.before[2:].sum()) / total
-        alone = (before - off[np.minimum(before, 3)]) / total + (spare if self.pair_types else 1.0) / (self.types + 1)
-        off = discounts(self.after)
-        distinct, which = np.unique(pair_hash(previous, token), return_inverse=True)
-        pairs, seen = self.pair_counts(distinct)[which], np.maximum(of_context[:, 2], 1)
-        spare = (off[1] * of_context[:, 3] + off[2] * of_context[:, 4] + off[3] * of_context[:, 5:].sum(axis=1)) / seen
-        chance = np.where(of_context[:, 2] > 0, (pairs - off[np.minimum(pairs, 3)]) / seen + spare * alone, alone)
-        return [lengths, np.add.reduceat((count > 0).astype(np.int64), starts), np.add.reduceat(base, starts),
+        words, lengths = text_grams(texts, self.order)
+        starts, size = np.cumsum(lengths) - lengths, words.shape[1]
+        types, total = self.sums[0, 1], max(self.sums[0, 2], 1)
+        for length in range(1, self.order + 1):
+            own = gram_hash(words[-length:])
+            off = discounts(self.sums[length - 1, 3:])
+            if length > 1:
+                context = after
+            if length < self.order:  # looked up together: as n-grams, and as contexts of longer ones
+                both = self.values(length, np.concatenate([own, gram_hash(words[-length - 1 : -1])]))
+                occurs, count, after = both[0, :size], both[1, :size], both[2:, size:]
+            else:
+                (count,) = self.values(length, own)
+            if length == 1:
+                known = occurs > 0
+                base = np.log10((occurs + 0.5) / (self.tokens + 0.5 * (types + 1)))
+                once, twice, *more = self.sums[0, 3:]
+                spare = off[1:] @ [once, twice, sum(more)] / total if self.tokens else 1.0
+                chance = (count - off[np.minimum(count, 3)]) / total + spare / (types + 1)
+            else:
+                follows = np.maximum(context[0], 1)
+                shared = (count - off[np.minimum(count, 3)] + off[1:] @ context[1:] * chance) / follows
+                chance = np.where(context[0] > 0, shared, chance)
+        return [lengths, np.add.reduceat(known.astype(np.int64), starts), np.add.reduceat(base, starts),
                 np.add.reduceat(np.log10(chance), starts)]
 
 
-def train_language_model(texts: DataFrame, text_col: str = "text", pairs_per_bucket: int = PAIRS_PER_BUCKET) -> LanguageModel:
-    """Count all tokens of ``texts`` and write the model to the shared folder.
+def train_language_model(texts: DataFrame, text_col: str = "text", order: int = ORDER,
+                         tokens_per_bucket: int = TOKENS_PER_BUCKET) -> LanguageModel:
+    """Count all n-grams of up to ``order`` words (2 or more) and write the model to the shared folder.
 
-    Null texts are empty ones.  The driver gets one row per bucket.
+    Null texts are empty ones, and very long ones are counted whole.  The
+    driver gets one row of totals; files grow in number, not in size, with the
+    texts.
     """
+    if order < 2:
+        raise ValueError("the model needs an order of at least 2")
     folder = mounted_folder(texts.sparkSession, "language_model")
     column = texts.select(F.col(text_col).cast("string").alias("text"))
     size = column.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(0, int(np.ceil(np.log2(max(size / 6 / pairs_per_bucket, 1)))))
-    word_bits = max(0, bits - 2)
-    pairs = column.mapInArrow(_count_pairs(bits), "bucket int, previous binary, token binary, counts binary")
-    words = pairs.groupBy("bucket").applyInArrow(
-        _store_pairs(folder, bits, word_bits), "bucket int, pairs int, path string, words binary, values binary")
-    found = words.groupBy("bucket").applyInArrow(_store_words(folder), _FOUND).collect()
-    sums = np.sum([r["sums"] for r in found], axis=0) if found else np.zeros(13, np.int64)
-    return LanguageModel(bits, word_bits, {p["bucket"]: p["path"] for r in found for p in r["pairs"]},
-                         {r["bucket"]: r["path"] for r in found}, int(sums[0]), int(sums[1]), int(sums[2]), sums[3:8], sums[8:])
-
-
-def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    bits = max(0, int(np.ceil(np.log2(max(size / 6 / tokens_per_bucket, 1)))))
+    grams = column.mapInArrow(_count(order, bits), _ROWS)
+    for length in range(order, 0, -1):
+        grams = grams.groupBy("bucket").applyInArrow(_store(folder, length, order, bits), _ROWS)
+    sums = grams.agg(*[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(order * _SUMS)]).first()
+    return LanguageModel(folder, order, bits, np.array([s or 0 for s in sums], np.int64).reshape(order, _SUMS))
+
+
+def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER,
+                tokens_per_bucket: int = TOKENS_PER_BUCKET) -> DataFrame:
     """Learn from the rows meeting ``learns`` and score every whole text.
 
     Returns the id, n_tokens (words and one end), n_known (tokens seen in
     training), train_tokens, base_score (smoothed single-word counts) and
     score (the model), both log10 probabilities of the text.  Null and empty
     texts hold the end alone; with nothing to learn from, all tokens are new.
+    Repeated rows are scored each.
     """
-    model = train_language_model(docs.where(learns), text_col)
+    model = train_language_model(docs.where(learns), text_col, order, tokens_per_bucket)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
