@@ -40,8 +40,11 @@ _COLUMNS = 6
 # Per length: occurrences, n-grams that occur, the sum of their counts, and how
 # many have a count of one, two, three, four and more.
 _SUMS = 8
-_ROWS = "bucket int, words binary, values binary, sums array<long>"
-_ARROW_ROWS = pa.schema([("bucket", pa.int32()), ("words", pa.binary()), ("values", pa.binary()), ("sums", pa.list_(pa.int64()))])
+# A block of n-grams: its distinct words, each n-gram as places among them, and its values.
+_ROWS = "bucket int, grams int, words binary, places binary, width int, values binary, sums array<long>"
+_BLOCK = ["grams", "words", "places", "width", "values"]
+_ARROW_ROWS = pa.schema([("bucket", pa.int32()), ("grams", pa.int32()), ("words", pa.binary()), ("places", pa.binary()),
+                         ("width", pa.int32()), ("values", pa.binary()), ("sums", pa.list_(pa.int64()))])
 
 
 def text_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,14 +76,31 @@ def _merged(words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hashes[first], words[:, order[first]], np.stack([np.add.reduceat(v[order], first, dtype=kind) for v in values])
 
 
+def _pressed(numbers: np.ndarray, width: int) -> bytes:
+    """Unsigned integers of ``width`` bytes, compressed with their first bytes together, then the second ones."""
+    planes = np.ascontiguousarray(numbers, f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _restored(packed: bytes, width: int, rows: int, columns: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, width * rows * columns, "zstd"), np.uint8).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(f"<u{width}").reshape(rows, columns)
+
+
 def _packed(words: np.ndarray, values: np.ndarray, bits: int, sums: list[int] | None = None) -> Iterator[pa.RecordBatch]:
     """One row per bucket with its n-grams; the first row also carries ``sums``."""
     hashes, words, values = _merged(words, values)
     cuts = np.searchsorted(_bucket(hashes, bits), np.arange((1 << bits) + 1))
     for b in np.flatnonzero(np.diff(cuts)):
         at = cuts[b] + np.lexsort(words[::-1, cuts[b] : cuts[b + 1]])  # equal words together compress well
+        distinct, places = np.unique(words[:, at], return_inverse=True)
+        frequent = np.argsort(-np.bincount(places.ravel()), kind="stable")
+        rank = np.empty(len(distinct), np.uint32)
+        rank[frequent] = np.arange(len(distinct))  # frequent words get small numbers
         mine = values[:, at]
-        row = [b], [words[:, at].tobytes()], [mine.astype(np.min_scalar_type(mine.max())).tobytes()], [sums]
+        width = np.min_scalar_type(mine.max()).itemsize
+        row = ([b], [len(at)], [distinct[frequent].tobytes()], [_pressed(rank[places.reshape(len(words), -1)], 4)],
+               [width], [_pressed(mine, width)], [sums])
         yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(row, _ARROW_ROWS)], schema=_ARROW_ROWS)
         sums = None
 
@@ -116,9 +136,10 @@ def _store(folder: str, length: int, order: int, bits: int):
     columns = 1 if length == order else _COLUMNS
 
     def run(table: pa.Table) -> pa.Table:
-        words = [np.frombuffer(b, np.uint64).reshape(length, -1) for b in table.column("words").to_pylist()]
-        values = [np.frombuffer(b, f"u{len(b) // (columns * w.shape[1])}").reshape(columns, -1)
-                  for b, w in zip(table.column("values").to_pylist(), words)]
+        words, values = [], []
+        for n, distinct, places, width, packed in zip(*(table.column(c).to_pylist() for c in _BLOCK)):
+            words.append(np.frombuffer(distinct, np.uint64)[_restored(places, 4, length, n)])
+            values.append(_restored(packed, width, columns, n))
         hashes, words, values = _merged(np.concatenate(words, axis=1), np.concatenate(values, axis=1))
         path = os.path.join(folder, f"{length}-{table.column('bucket')[0].as_py()}")
         _save(path + ".hashes", hashes)
