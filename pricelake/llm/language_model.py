@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pricelake.llm.shared import mounted_folder
 from pricelake.llm.words import Words, mix, slices
 
-ORDER = 3
+ORDER = 2
 END = np.uint64(0x454E44)  # ends every text; no word hashes to it but by chance
 START = np.uint64(0x535441525400)  # stands before the first token, and is never predicted
 TOKENS_PER_BUCKET = 2_000_000
