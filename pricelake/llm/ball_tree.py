@@ -1,22 +1,28 @@
 """Exact top-k inner-product search with a ball tree per shard.
 
-Vectors are dealt into shards of bounded size, and queries into blocks.  Each
-(shard, block) pair is one task group: it builds a ball tree over the shard
-and walks it with all queries of the block at once.  A query first enters the
-child with the higher upper bound on the inner product and skips nodes that
-cannot beat its current k-th score.  That score is shared: one shard is
-searched first, and its k-th scores are the bar at which all others start.
+Vectors are dealt into shards of bounded size.  Each shard's ball tree is built
+once and stored in the shared folder; queries then go to the trees in blocks,
+and no vector travels again.  A query first enters the child with the higher
+upper bound on the inner product and skips nodes that cannot beat its current
+k-th score.  That score is shared: one shard is searched first, and its k-th
+scores are the bar at which all others start.
 """
 
 from __future__ import annotations
 
 import math
+import os
+import pickle
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.llm.shared import mounted_folder
+
 TOP_K = 10
 SHARD_ROWS = 16_384
 BLOCK_ROWS = 8_192
@@ -52,16 +58,16 @@ def _whole(flat: np.ndarray, dim: int, scale: int) -> np.ndarray:
     return np.floor(flat.astype(np.float64) * scale).reshape(-1, dim)
 
 
-def search_shard(ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-                 bar: np.ndarray, k: int, leaf_rows: int = LEAF_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's k best (scores, ids) of at least its ``bar`` among integer
-    ``points`` of other ids; unused places hold the lowest integer."""
+def search_tree(ids: np.ndarray, tree: BallTree, query_ids: np.ndarray, queries: np.ndarray,
+                bar: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's k best (scores, ids) of at least its ``bar`` among the
+    tree's integer points of other ids; unused places hold the lowest integer."""
+    points = tree.points
     scores = np.full((len(queries), k), _LOWEST, np.int64)
     found = np.zeros((len(queries), k), np.int64)
     worst = bar.copy()
     length = np.sqrt((queries**2).sum(axis=1))
     largest = np.abs(points).max(initial=0.0) * np.abs(queries).max(initial=0.0) * max(1, points.shape[1])
-    tree = BallTree(points, leaf_rows)
 
     def bound(node: int, active: np.ndarray) -> np.ndarray:
         center, radius = tree.nodes[node][:2]
@@ -102,19 +108,44 @@ def search_shard(ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, que
     return scores, found
 
 
-def _search(k: int, scale: int):
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        names = ["query_id", "vec_id", "score"]
-        if not left.num_rows or not right.num_rows:
-            return pa.table({n: pa.array([], pa.int64()) for n in names})
-        dim = left.column("dim")[0].as_py()
-        flat = lambda t: _whole(t.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False), dim, scale)
-        ids = left.column("id").to_numpy()
-        points = flat(left) if dim else np.zeros((len(ids), 0))
-        query_ids = right.column("id").to_numpy()
-        queries = flat(right) if dim else np.zeros((len(query_ids), 0))
-        bar = right.column("bar").fill_null(_LOWEST).to_numpy()
-        scores, found = search_shard(ids, points, query_ids, queries, bar, k)
+def _vectors(table: pa.Table, scale: int) -> np.ndarray:
+    dim = table.column("dim")[0].as_py()
+    if not dim:
+        return np.zeros((table.num_rows, 0))
+    return _whole(table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False), dim, scale)
+
+
+def _tree_file(folder: str, table: pa.Table) -> str:
+    return os.path.join(folder, "-".join(str(table.column(c)[0].as_py()) for c in ("dim", "shard")))
+
+
+def _plant(folder: str, scale: int):
+    """Store the ball tree of a shard; a task that runs again replaces the file."""
+
+    def run(table: pa.Table) -> pa.Table:
+        path = _tree_file(folder, table)
+        draft = f"{path}.{TaskContext.get().taskAttemptId()}"
+        with open(draft, "wb") as file:
+            pickle.dump((table.column("id").to_numpy(), BallTree(_vectors(table, scale))), file, protocol=5)
+        os.replace(draft, path)
+        return pa.table({"vectors": pa.array([table.num_rows], pa.int64())})
+
+    return run
+
+
+@lru_cache(maxsize=2)
+def _stored_tree(path: str) -> tuple[np.ndarray, BallTree]:
+    with open(path, "rb") as file:
+        return pickle.load(file)
+
+
+def _search(folder: str, k: int, scale: int):
+    def run(asked: pa.Table) -> pa.Table:
+        path = _tree_file(folder, asked)
+        if not os.path.exists(path):  # no vector of this dimension lies in the shard
+            return pa.table({n: pa.array([], pa.int64()) for n in ("query_id", "vec_id", "score")})
+        query_ids, bar = asked.column("id").to_numpy(), asked.column("bar").fill_null(_LOWEST).to_numpy()
+        scores, found = search_tree(*_stored_tree(path), query_ids, _vectors(asked, scale), bar, k)
         q, place = np.nonzero(scores > _LOWEST)
         return pa.table({"query_id": query_ids[q], "vec_id": found[q, place], "score": scores[q, place]})
 
@@ -148,17 +179,19 @@ def top_inner_products(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     dealt = usable.select(dim, F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), "id", "vector")
     asked = wanted.select(dim, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), "id", "vector")
 
-    def search(candidates: DataFrame, queries: DataFrame, shard_count: int) -> DataFrame:
-        key = ["dim", "shard", "block"]
-        each_block = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    folder = mounted_folder(vectors.sparkSession, "ball_trees")
+    planted = dealt.groupBy("dim", "shard").applyInArrow(_plant(folder, scale), "vectors long")
+    planted.agg(F.sum("vectors")).collect()  # one row; the trees stay in their files
+
+    def search(queries: DataFrame, shard_count: int) -> DataFrame:
         each_shard = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shard_count - 1))))
-        found = each_block.groupBy(*key).cogroup(each_shard.groupBy(*key)).applyInArrow(
-            _search(k, scale), "query_id long, vec_id long, score long")
+        found = each_shard.groupBy("dim", "shard", "block").applyInArrow(
+            _search(folder, k, scale), "query_id long, vec_id long, score long")
         best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
     start = asked.withColumn("bar", F.lit(None).cast("long"))
     if shards > 1:
-        first = search(dealt.where("shard = 0"), start, 1).where(F.col("rank") == k)
+        first = search(start, 1).where(F.col("rank") == k)
         start = asked.join(first.select(F.col("query_id").alias("id"), F.col("score").alias("bar")), "id", "left")
-    return search(dealt, start, shards).select("query_id", "rank", "vec_id", "score")
+    return search(start, shards).select("query_id", "rank", "vec_id", "score")

@@ -39,3 +39,11 @@ def test_search_matches_all_pairs(spark):
 
 def test_no_vectors(spark):
     assert top_inner_products(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_vectors_are_not_shuffled_again_for_the_queries(spark, capsys):
+    df = spark.createDataFrame([(i, [i / 64, 1.0], None, 1, "x") for i in range(300)], SCHEMA)
+    found = top_inner_products(df, F.col("vec_id") % 10 == 0, k=2, shard_rows=50, block_rows=7)
+    found.explain()
+    assert "FlatMapCoGroups" not in capsys.readouterr().out
+    assert found.count() == 60
