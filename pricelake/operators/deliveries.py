@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.columns import clean_symbol, nan_to_null
 from pricelake.operators.bars import drop_empty_bars, has_any_value, normalize_quotes
+from pricelake.operators.ordering import dealt
 from pricelake.schemas import OHLCV
 
 
@@ -33,22 +34,26 @@ def missing_symbols(fetch_batches: DataFrame, quotes: DataFrame) -> DataFrame:
 def batch_quality_report(fetch_batches: DataFrame, quotes: DataFrame) -> DataFrame:
     """One row per delivery: requested and landed symbols, defect counts.
 
-    All row counts come from one aggregation over the delivery's quotes;
-    a delivery with no rows reports zeros.
+    Rows are dealt by delivery and symbol once and counted per bar, symbol and
+    delivery in turn, so no task gathers the bars of a whole file.  A delivery
+    with no rows reports zeros.
     """
     q = normalize_quotes(quotes)
     usable = has_any_value()
     any_price_null = F.col("open").isNull() | F.col("high").isNull() | F.col("low").isNull() | F.col("close").isNull()
-    per_batch = q.groupBy("batch_id").agg(
-        F.count_distinct(F.when(usable, F.col("ticker"))).alias("landed"),
-        F.count("*").alias("rows"),
-        F.count_if(~usable).alias("empty_rows"),
-        F.count_if(usable & any_price_null).alias("null_prices"),
-        F.count_if(F.col("volume") < 0).alias("negative_volume"),
-        F.count_if(F.col("high") < F.col("low")).alias("inverted"),
-        (F.count("*") - F.count_distinct(F.struct("ticker", "date"))).alias("repeated"),
-        F.count_if(F.weekday("date") >= 5).alias("weekend"),
-    )
+    found = {
+        "empty_rows": ~usable,
+        "null_prices": usable & any_price_null,
+        "negative_volume": F.col("volume") < 0,
+        "inverted": F.col("high") < F.col("low"),
+        "weekend": F.weekday("date") >= 5,
+    }
+    marks = q.select("batch_id", "ticker", "date", *[F.coalesce(c, F.lit(False)).cast("int").alias(n) for n, c in found.items()])
+    sums = lambda *names: [F.sum(c).alias(c) for c in names]
+    per_bar = dealt(marks, "batch_id", "ticker").groupBy("batch_id", "ticker", "date").agg(F.count("*").alias("rows"), *sums(*found))
+    per_symbol = per_bar.groupBy("batch_id", "ticker").agg(F.sum(F.col("rows") - 1).alias("repeated"), *sums("rows", *found))
+    landed = F.count_if(F.col("ticker").isNotNull() & (F.col("rows") > F.col("empty_rows"))).alias("landed")
+    per_batch = per_symbol.groupBy("batch_id").agg(landed, *sums("rows", "repeated", *found))
     req = requested_symbols(fetch_batches).groupBy("batch_id").agg(F.count("*").alias("requested"))
     counts = ["landed", "rows", "empty_rows", "null_prices", "negative_volume", "inverted", "repeated", "weekend"]
     return (

@@ -18,6 +18,15 @@ from pyspark.sql import functions as F
 from pricelake.session import cut_lineage
 
 
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned by ``keys`` over all shuffle partitions.
+
+    Narrow rows compress well, so partitions merged by their bytes would hold
+    many millions of them; a fixed number of partitions is never merged.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), *keys)
+
+
 def grouped_row_number(
     df: DataFrame,
     partition: list[str],
@@ -26,6 +35,7 @@ def grouped_row_number(
     num_ranges: int | None = None,
     running: dict[str, str] | None = None,
     within: dict[str, list[str]] | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add ``name`` = row_number() over (partition by ``partition`` order by ``order``).
 
@@ -33,6 +43,9 @@ def grouped_row_number(
     the sum of that column over the rows before this one in its group.
     ``within`` maps new column names to columns that split the groups further;
     each new column numbers the rows that agree in these, from the same layout.
+    With ``few_groups`` (some hundred thousand at most, however many rows) the
+    ranges' offsets are sent to every task, so rows are shuffled once after the
+    layout instead of twice for each numbering.
     """
     running = running or {}
     if num_ranges is None:
@@ -43,12 +56,12 @@ def grouped_row_number(
     )
     numbered = layout
     for i, (new, keys) in enumerate({name: partition, **{n: [*partition, *cols] for n, cols in (within or {}).items()}}.items()):
-        numbered = _numbered(numbered, layout, keys, order, new, {} if i else running)
+        numbered = _numbered(numbered, layout, keys, order, new, {} if i else running, few_groups)
     return numbered.select(*df.columns, name, *running, *(within or {}))
 
 
 def _numbered(rows: DataFrame, layout: DataFrame, partition: list[str], order: list[Column], name: str,
-              running: dict[str, str]) -> DataFrame:
+              running: dict[str, str], few_groups: bool) -> DataFrame:
     """``rows`` of the written ``layout`` with their numbers and running totals within ``partition``."""
     in_range = Window.partitionBy("_range", *partition).orderBy(*order)
     local = rows.withColumn("_local", F.row_number().over(in_range))
@@ -71,7 +84,7 @@ def _numbered(rows: DataFrame, layout: DataFrame, partition: list[str], order: l
     for c, k in zip(partition, keys):
         same = same & F.col(c).eqNullSafe(F.col(k))
     return (
-        local.join(offsets, same)
+        local.join(F.broadcast(offsets) if few_groups else offsets, same)
         .withColumn(name, (F.col("_rows") + F.col("_local")).cast("bigint"))
         .withColumns({new: (F.col(new) + F.col(f"_sum_{new}")).cast("bigint") for new in running})
         .drop("_local", "_in", *keys, *totals)

@@ -1,6 +1,7 @@
 """Wide vendor frames; all bars are made up for the test."""
 
-from pricelake.operators.deliveries import unpivot_wide_quotes
+from pricelake.operators.deliveries import batch_quality_report, unpivot_wide_quotes
+from pricelake.schemas import FETCH_BATCHES, QUOTES
 
 BAR = "struct<Open: double, High: double, Low: double, Close: double, Volume: double>"
 ONE, NAN_OPEN, EMPTY = (1.0, 2.0, 0.5, 1.5, 10.0), (float("nan"), 2.0, 0.5, 1.5, 10.0), (None,) * 5
@@ -31,3 +32,9 @@ def test_symbols_in_a_map(spark):
 
 def test_frames_without_symbols(spark):
     assert found(spark.createDataFrame([(1, "2026-01-05 05:00:00")], "batch int, ts string")) == []
+
+
+def test_the_report_copies_no_row_per_count(spark):
+    quotes, batches = spark.createDataFrame([], QUOTES), spark.createDataFrame([], FETCH_BATCHES)
+    plan = batch_quality_report(batches, quotes)._jdf.queryExecution().analyzed().toString()
+    assert "count(distinct" not in plan and "RepartitionByExpression [batch_id" in plan
