@@ -35,3 +35,12 @@ def test_large_groups_with_extra_columns_are_gapless(spark):
 
 def test_empty_input(spark):
     assert grouped_row_number(spark.createDataFrame([], "g string, id long"), ["g"], [F.asc("id")]).count() == 0
+
+
+def test_few_groups_need_one_shuffle_after_the_layout(spark):
+    rows = [(g, s, i, i % 7 / 2) for i, (g, s) in enumerate([("a", "x"), ("a", None), (None, "x"), ("b", "y")] * 50)]
+    df = spark.createDataFrame(rows, "g string, s string, id long, v double")
+    number = lambda few: grouped_row_number(df, ["g"], [F.desc("v"), F.asc("id")], "rn", within={"in_s": ["s"]}, few_groups=few)
+    few = number(True)
+    assert sorted(few.collect(), key=str) == sorted(number(False).collect(), key=str)
+    assert "SortMergeJoin" not in few._jdf.queryExecution().executedPlan().toString()
