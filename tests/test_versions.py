@@ -171,3 +171,15 @@ def test_csv_files_keep_every_value(spark, tmp_path):
     assert same(L.read_csv(spark, lake, "t", schema), rows + [("c", "y", 2.0)]) and not os.path.exists(f"{lake}/gold_csv/t/dt=b")
     L.export_csv(spark.createDataFrame([("c", "y", 2.0)], schema), lake, "t")
     assert same(L.read_csv(spark, lake, "t", schema), [("c", "y", 2.0)])
+
+
+def test_reads_while_the_newest_number_is_being_replaced(spark, tmp_path):
+    path = str(tmp_path / "t")
+    for i in (1, 2):
+        write_version(spark.createDataFrame([(i, "a")], SCHEMA), path, "dt", ["a"])
+    with open(f"{path}/_newest", "w") as f:
+        f.write("1")  # deliberately not what its checksum file says
+    assert [r[0] for r in read_current(spark, path, SCHEMA, "dt").collect()] == [2]
+    os.remove(f"{path}/_newest")
+    os.remove(f"{path}/_manifests/{1:020d}")  # as in a table with many writes
+    assert [r[0] for r in read_current(spark, path, SCHEMA, "dt").collect()] == [2]
