@@ -51,13 +51,18 @@ def _version_struct() -> Column:
     return F.struct("fetched_at", "batch_id", *OHLCV)
 
 
-def latest_bars(quotes: DataFrame) -> DataFrame:
+def latest_bars(quotes: DataFrame, symbol_tasks: int | None = None) -> DataFrame:
     """One bar per (symbol, date): the newest delivery wins.
 
     Ties on fetched_at go to the greater batch_id, then to the values tuple
-    that sorts last with NULLs first.  Values stay as delivered.
+    that sorts last with NULLs first.  Values stay as delivered.  With
+    ``symbol_tasks`` all rows of a symbol go to one of so many tasks, which
+    saves windows over its history a further exchange, but suits only symbols
+    that were not sent too often.
     """
     clean = drop_empty_bars(normalize_quotes(quotes))
+    if symbol_tasks:
+        clean = clean.repartition(symbol_tasks, "ticker")
     key = Window.partitionBy("ticker", "date")
     version = _version_struct()
     won = clean.withColumn("_best", F.max(version).over(key)).where(version == F.col("_best"))

@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake import params
-from pricelake.functions.columns import safe_ratio
+from pricelake.functions.columns import clean_symbol, safe_ratio
 from pricelake.functions.rolling import roll_mean, roll_stddev
+from pricelake.operators.bars import latest_bars
 from pricelake.schemas import BAR_COLUMNS, FEATURE_COLUMNS
 
+# Landed rows of one symbol that go to a single task, and rows of a task on average.
+SYMBOL_ROWS, TASK_ROWS = 100_000, 500_000
+
 
 def symbol_window(partition=(), order=("date",)):
     return Window.partitionBy(*partition, "ticker").orderBy(*order)
@@ -110,6 +114,24 @@ def engineer_features(
     )
 
 
+def history_features(quotes: DataFrame, symbol_rows: int = SYMBOL_ROWS) -> DataFrame:
+    """``engineer_features`` of the latest bars of every symbol's whole history.
+
+    Rows are shuffled once, by symbol.  Only symbols with more than
+    ``symbol_rows`` landed rows, such as a benchmark sent with every delivery,
+    are reduced to their latest bars over many tasks first.
+    """
+    symbol, many = clean_symbol("ticker"), F.col("rows") > symbol_rows
+    counts = quotes.groupBy("ticker").count().groupBy(symbol.alias("ticker")).agg(F.sum("count").alias("rows"))
+    rows, frequent = counts.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.collect_list(F.when(many, F.col("ticker")))).first()
+    tasks = max(quotes.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))
+    if not frequent:
+        return engineer_features(latest_bars(quotes, tasks))
+    often = F.coalesce(symbol.isin(frequent), F.lit(False))
+    return engineer_features(latest_bars(quotes.where(~often), tasks)).unionByName(
+        engineer_features(latest_bars(quotes.where(often))))
+
+
 def drop_warmup_rows(features: DataFrame, columns=params.WARMUP_COLUMNS) -> DataFrame:
     """Drop rows still missing any of the warm-up indicators."""
     cond = F.lit(True)

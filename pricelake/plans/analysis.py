@@ -256,7 +256,7 @@ def validation_summary(spark: SparkSession, root: str, run_date=params.DEFAULT_R
 def diversified_top_k(spark: SparkSession, root: str, k: int = params.TOP_K) -> DataFrame:
     """Each date's sector-diversified top five by a stand-in score (RSI / 100)."""
     landed = Landed(spark, root)
-    feats = I.engineer_features(B.latest_bars(landed.quotes()))
+    feats = I.history_features(landed.quotes())
     scored = feats.where(F.col("rsi_14d").isNotNull()).select(
         "date", "ticker", (F.col("rsi_14d") / 100.0).alias("score")
     )

@@ -77,7 +77,7 @@ def retire_versions(spark: SparkSession, root: str, keep: int = 3) -> DataFrame:
 
 def approx_feature_medians(spark: SparkSession, root: str) -> DataFrame:
     """Approximate medians of the model features over the whole indicator history."""
-    feats = I.engineer_features(B.latest_bars(Landed(spark, root).quotes()))
+    feats = I.history_features(Landed(spark, root).quotes())
     return S.approx_feature_medians(feats)
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.operators import bars as B
 from pricelake.operators import indicators as I
 from pricelake.plans.bars import LATEST_BARS_SQL
 from pricelake.sources.landed import Landed
@@ -68,4 +67,4 @@ FULL_HISTORY_FEATURES_SQL = indicators_sql(
 
 def full_history_features(spark: SparkSession, root: str) -> DataFrame:
     """The 21 indicators and next-bar label over every symbol's whole history."""
-    return I.engineer_features(B.latest_bars(Landed(spark, root).quotes()))
+    return I.history_features(Landed(spark, root).quotes())

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from comparison import data_dir
+from comparison import assert_same, data_dir
 from pricelake import schemas
 from pricelake.operators import bars as B
 from pricelake.operators import indicators as I
@@ -31,6 +31,18 @@ def test_indicators_shuffle_once_after_the_dedupe(spark):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+def test_history_is_shuffled_once_and_frequent_symbols_apart(spark):
+    quotes = Landed(spark, data_dir("sf0.001")).quotes()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert exchanges(plan(I.history_features(quotes))) == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    most = quotes.groupBy("ticker").count().agg({"count": "max"}).first()[0]
+    expected = I.engineer_features(B.latest_bars(quotes)).toPandas()
+    assert_same(I.history_features(quotes, most - 1).toPandas(), expected, ["ticker", "date"])
+
+
 def test_run_window_reaches_the_scan(spark):
     landed = Landed(spark, data_dir("sf0.001"))
     text = plan(RN.run_prices(landed.quotes(), landed.watchlist_entries(), [dt.date(2027, 1, 1)]))
