@@ -34,16 +34,17 @@ class RunFrames:
         self.spark = spark
         self.landed = Landed(spark, root)
         self.days = [RN.as_date(d) for d in run_dates]
-        self._prices = None
+        self._bars = None
+
+    def bars(self) -> DataFrame:
+        """The bars of all run days, materialised once: the universe and the
+        features both start from them."""
+        if self._bars is None:
+            self._bars = cut_lineage(RN.watched_bars(self.landed.quotes(), self.landed.watchlist_entries(), self.days))
+        return self._bars
 
     def prices(self) -> DataFrame:
-        """The run's bars, materialised once: the universe and the features
-        both start from them."""
-        if self._prices is None:
-            self._prices = cut_lineage(
-                RN.run_prices(self.landed.quotes(), self.landed.watchlist_entries(), self.days)
-            )
-        return self._prices
+        return RN.prices_of_runs(self.bars(), self.days)
 
     def parsed(self) -> DataFrame:
         """The run's symbols (price tickers, else the watchlists) with parsed profiles."""
@@ -57,6 +58,9 @@ class RunFrames:
         return P.filter_universe(self.parsed())
 
     def features(self) -> DataFrame:
+        """Several run days share their indicators."""
+        if len(self.days) > 1:
+            return RN.shared_run_features(self.bars(), cut_lineage(self.universe()), self.days)
         return RN.run_features(self.prices(), self.universe())
 
 
@@ -378,7 +382,8 @@ def model_fold_diagnostics(spark: SparkSession, root: str, first=params.DEFAULT_
     """Size, class balance and fit quality of every walk-forward fit of the
     weekday runs in a range, to spot folds near separation.
 
-    Bars are copied into each run of a batch, so its size bounds that copying.
+    The runs of a batch share bars and indicators; finished feature rows are
+    copied into each run, so the batch's size bounds that copying.
     """
     days, out = RN.weekdays(first, last), None
     if not days:

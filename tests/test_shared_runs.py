@@ -7,6 +7,7 @@ from comparison import assert_same, data_dir
 
 from pricelake import schemas
 from pricelake.operators import runs as R
+from pricelake.plans.analysis import RunFrames
 from pricelake.plans.daily import DailyJobs
 from pricelake.sources.landed import Landed
 
@@ -37,3 +38,11 @@ def test_windows_run_once_for_all_runs(spark):
     plan = R.shared_run_features(bars, none, days)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.index("Window")  # copies are made above the windows, not below
     assert plan.count("Generate") == 1
+
+
+def test_run_frames_of_several_days_share_their_windows(spark):
+    frames = RunFrames(spark, data_dir("sf0.001"), *R.weekdays("2026-12-21", "2026-12-28"))
+    plan = frames.features()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Window")
+    alone = R.run_features(frames.prices(), frames.universe()).toPandas()
+    assert_same(frames.features().toPandas()[list(alone.columns)], alone, KEY, tol=1e-12)
